@@ -1,7 +1,10 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
-Each ``{job}.sql`` file is a query over the tables registered as views under
-their own names (``frame_messages``, ``label_responses`` ...).
+``common.sql`` defines shared views of the tables (validated rows, distinct
+valid frames, chosen labeling calls, labelled frames, classes shown); each
+``{job}.sql`` file continues it with the job's own query. The tables must be
+registered as views under their own names and the DuckDB time zone set to
+UTC.
 """
 
 from __future__ import annotations
@@ -9,13 +12,14 @@ from __future__ import annotations
 from pathlib import Path
 
 _DIR = Path(__file__).parent
+_COMMON = "common"
 
 
 def reference_sql(job: str) -> str:
-    """The SQL stating the result of ``job``."""
-    return (_DIR / f"{job}.sql").read_text()
+    """Full SQL stating the result of ``job``."""
+    return (_DIR / f"{_COMMON}.sql").read_text() + "\n" + (_DIR / f"{job}.sql").read_text()
 
 
 def jobs_with_sql() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != _COMMON)
