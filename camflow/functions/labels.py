@@ -86,5 +86,8 @@ def scored_labels(labels: Column) -> Column:
 
 
 def labels_json(labels: Column) -> Column:
-    """JSON array of ``{description, score}`` in list order; NULL for NULL."""
-    return F.when(labels.isNotNull(), F.to_json(scored_labels(labels)))
+    """JSON array of ``{description, score}`` in list order; NULL for NULL.
+
+    Missing scores are written as ``null`` so every object has both keys.
+    """
+    return F.when(labels.isNotNull(), F.to_json(scored_labels(labels), {"ignoreNullFields": "false"}))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("frame_messages", "label_responses", "archive_objects", "frame_records", "cameras")
@@ -27,7 +29,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.6g}")
+        if math.isinf(v):
+            return v
+        return float(f"{float(np.float32(v)):.6g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -49,15 +53,24 @@ def _norm(v):
     return v
 
 
+JSON_COLUMNS = ("labels",)
+
+
+def _cell(name, v):
+    if name in JSON_COLUMNS and isinstance(v, str):
+        return _norm(json.loads(v))
+    return _norm(v)
+
+
 def spark_rows(df, columns):
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+    return Counter(tuple(_cell(c, r[c]) for c in columns) for r in df.select(*columns).collect())
 
 
 def duck_rows(con, sql, columns):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(row[i]) for i in idx) for row in res.fetchall())
+    return Counter(tuple(_cell(c, row[i]) for c, i in zip(columns, idx)) for row in res.fetchall())
 
 
 def diff(spark_counter: Counter, duck_counter: Counter, limit: int = 5) -> str:
