@@ -15,11 +15,11 @@ _DIR = Path(__file__).parent
 _COMMON = "common"
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """Full SQL stating the result of ``job``."""
     return (_DIR / f"{_COMMON}.sql").read_text() + "\n" + (_DIR / f"{job}.sql").read_text()
 
 
 def jobs_with_sql() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != _COMMON)

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows the SQL states."""
+"""Each job with expected SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 import camflow.plans as plans
-from camflow.plans.sql import jobs_with_sql, reference_sql
+from camflow.plans.sql import jobs_with_sql, expected_sql
 from tests import compare
 
 
@@ -21,9 +21,9 @@ def _dirs():
 
 @pytest.mark.parametrize("tables_dir", _dirs())
 @pytest.mark.parametrize("job", jobs_with_sql())
-def test_job_matches_reference_sql(spark, job, tables_dir):
+def test_job_matches_expected_sql(spark, job, tables_dir):
     df = getattr(plans, job)(spark, tables_dir)
     cols = df.columns
     got = compare.spark_rows(df, cols)
-    want = compare.duck_rows(compare.duck(tables_dir), reference_sql(job), cols)
+    want = compare.duck_rows(compare.duck(tables_dir), expected_sql(job), cols)
     assert got == want, compare.diff(got, want)
