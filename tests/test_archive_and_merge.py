@@ -15,6 +15,7 @@ from camflow.sources.tables import read_archive_files, read_messages
 
 
 def test_archive_round_trips_bytes_and_is_idempotent(spark, scratch):
+    # Payloads made up for the test: every byte value, 1 MiB of noise, a tiny frame, empty.
     payloads = [bytes(range(256)), os.urandom(1 << 20), b"\xff\xd8x\xff\xd9", b""]
     names = [f"temp/df/obj-{i}.jpg" for i in range(len(payloads))]
     df = spark.createDataFrame(list(zip(names, payloads)), "blob_name string, payload binary")
@@ -32,6 +33,7 @@ def test_archive_round_trips_bytes_and_is_idempotent(spark, scratch):
 
 
 def test_legacy_label_forms(spark):
+    # Stored label texts made up for the test, including broken ones.
     text = ('[mid: "/m/01"\ndescription: "Car"\nscore: 0.95\ntopicality: 0.95\n, '
             'mid: "/m/02"\ndescription: "Stra\\303\\237enbahn"\nscore: 0.5\ntopicality: 0.5\n, '
             'mid: "/m/03"\ndescription: "say \\"hi\\""\nscore: 0.25\ntopicality: 0.25\n]')

@@ -26,6 +26,7 @@ from camflow.schemas import SCORED_LABELS
 
 UTC = dt.timezone.utc
 
+# Label lists, times and names below are made up for the test.
 LABEL_CASES = [
     # (labels, is_car, frame_class)
     ([("Car", 0.95)], True, "Car"),

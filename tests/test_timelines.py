@@ -33,6 +33,7 @@ def _frames(spark, rows):
 
 
 def _random_rows(seed=7, n=400):
+    """Frames made up for the test: bursts, ties, gaps and a NULL camera."""
     rnd = random.Random(seed)
     rows = []
     t = defaultdict(float)
