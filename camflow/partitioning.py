@@ -1,0 +1,20 @@
+"""Spread small inputs before per-row Python work.
+
+Object writes and labeler calls run in Python workers, one task per
+partition. A small input (one Parquet file, one row group) is read as a
+single partition, which would put all that work in one task. Such inputs are
+hash-partitioned on a key first; large inputs already have many partitions
+and are left as they are, so no shuffle is added where it is not needed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` when it has fewer partitions than cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
