@@ -92,14 +92,22 @@ def latest_marker(df: DataFrame, marker: Column | str, order: Sequence[str], out
 
 
 def _bucketed(frames: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
-    return frames.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds))
+    """Distinct frames, hash-partitioned by (camera, bucket of ``ts``).
+
+    ``frames`` may still hold copies of a message (identical rows), which fall
+    in the same camera and bucket: deduplicating inside this partitioning
+    costs no extra shuffle, and the windows and per-bucket summaries that
+    follow reuse it.
+    """
+    b = frames.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds))
+    return b.repartition(KEY, "bucket").dropDuplicates([KEY, "bucket", "message_id"])
 
 
 def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Running frame rate of each frame within its camera.
 
-    ``frames``: ``message_id, camera_id, event_timestamp`` (distinct ids).
-    Frames are ordered by event time, then message id; ``frames_so_far`` is the
+    ``frames``: ``message_id, camera_id, event_timestamp`` (copies of a
+    message allowed). Frames are ordered by event time, then message id; ``frames_so_far`` is the
     position from 1 and ``rate`` is that count over the seconds since the
     camera's first frame, NULL while no time has passed. ``caption`` is
     ``FPS: `` and the rate with exactly six decimals.
@@ -239,12 +247,9 @@ def out_of_order_arrivals(frames: DataFrame, bucket_seconds: int = BUCKET_SECOND
     later event time. One row per camera: ``n_frames, n_out_of_order,
     max_reorder_s``.
     """
-    f = frames.select(
-        "message_id",
-        KEY,
-        "event_timestamp",
-        F.unix_micros("publish_time").alias("__pub"),
-    ).withColumn("bucket", time_bucket(F.timestamp_micros(F.col("__pub")), bucket_seconds))
+    f = _bucketed(
+        frames.select("message_id", KEY, "event_timestamp", "publish_time"), "publish_time", bucket_seconds
+    ).withColumn("__pub", F.unix_micros("publish_time"))
     w = Window.partitionBy(KEY, "bucket").orderBy("__pub").rangeBetween(Window.unboundedPreceding, -1)
     local = f.withColumn("__local_max", F.max("event_timestamp").over(w))
     carry = (

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from camflow import sources
 from camflow.operators.frames import labeled_frames, labeled_messages
-from camflow.operators.validate import valid_frames
+from camflow.operators.validate import valid_frames, with_event_time
 from camflow.session import run_dir, use_utc
 
 
@@ -37,6 +38,11 @@ class Tables:
         """Distinct message ids with a valid event time."""
         return valid_frames(self.messages())
 
+    def valid_rows(self) -> DataFrame:
+        """Delivered rows with a valid event time, copies kept (narrow columns)."""
+        rows = with_event_time(self.messages()).where(F.col("event_timestamp").isNotNull())
+        return rows.select("message_id", "camera_id", "event_timestamp", "publish_time")
+
     def labeled(self) -> DataFrame:
         """Distinct valid frames with a chosen labeling call and ``is_car``."""
         return labeled_frames(self.messages(), self.responses())

@@ -71,22 +71,22 @@ def camera_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture sessions per camera, split at silences over a minute."""
-    return timelines.capture_sessions(Tables(spark, tables_dir).frames())
+    return timelines.capture_sessions(Tables(spark, tables_dir).valid_rows())
 
 
 def camera_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silences over 15 minutes between a camera's frames."""
-    return timelines.camera_outages(Tables(spark, tables_dir).frames())
+    return timelines.camera_outages(Tables(spark, tables_dir).valid_rows())
 
 
 def running_frame_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running frame rate and caption at each frame, per camera."""
-    return timelines.running_frame_rate(Tables(spark, tables_dir).frames())
+    return timelines.running_frame_rate(Tables(spark, tables_dir).valid_rows())
 
 
 def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera, frames published after a frame taken later than them."""
-    return timelines.out_of_order_arrivals(Tables(spark, tables_dir).frames())
+    return timelines.out_of_order_arrivals(Tables(spark, tables_dir).valid_rows())
 
 
 def detection_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
