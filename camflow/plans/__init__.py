@@ -7,6 +7,7 @@ from camflow.plans.jobs import (
     backfill_legacy_records,
     camera_frame_rate_stream,
     dedupe_redeliveries,
+    detection_counts_stream,
     frame_publish,
     frames_table_time_window,
     ingest_frames_batch,

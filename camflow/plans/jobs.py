@@ -25,7 +25,12 @@ from camflow.plans.common import Tables
 from camflow.plans.reports import unlabeled_frames_list
 from camflow.schemas import RECORD_COLUMNS
 from camflow.sinks.tables import append_messages, append_partitioned
-from camflow.streaming.jobs import start_frame_rate_stream, start_ingest_health_stream, start_ingest_stream
+from camflow.streaming.jobs import (
+    start_detection_counts_stream,
+    start_frame_rate_stream,
+    start_ingest_health_stream,
+    start_ingest_stream,
+)
 
 log = logging.getLogger(__name__)
 
@@ -263,3 +268,17 @@ def stream_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_ingest_health_stream(spark, tables_dir, sink, f"{base}/checkpoint", file_glob=LOG_FILE_GLOB)
     q.awaitTermination()
     return spark.read.parquet(sink).select("camera_id", "publish_hour", "n_rows", "n_rejected", "n_late")
+
+
+def detection_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly class counts from the log stream with a 10-minute watermark.
+
+    Returns the windows that closed while the log was consumed; each is final.
+    """
+    t = Tables(spark, tables_dir)
+    base = t.out("detection_counts_stream")
+    sink = f"{base}/counts"
+    q = start_detection_counts_stream(spark, tables_dir, t.responses(), sink, f"{base}/checkpoint",
+                                      file_glob=LOG_FILE_GLOB)
+    q.awaitTermination()
+    return spark.read.parquet(sink)

@@ -2,6 +2,8 @@
 
 from camflow.streaming.jobs import (
     checkpoint_query_id,
+    detection_counts_windowed_stream,
+    start_detection_counts_stream,
     start_frame_rate_stream,
     start_ingest_health_stream,
     start_ingest_stream,
@@ -9,6 +11,8 @@ from camflow.streaming.jobs import (
 
 __all__ = [
     "checkpoint_query_id",
+    "detection_counts_windowed_stream",
+    "start_detection_counts_stream",
     "start_frame_rate_stream",
     "start_ingest_health_stream",
     "start_ingest_stream",
