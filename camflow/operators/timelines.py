@@ -3,7 +3,8 @@
 These need each camera's frames in event-time order. A window partitioned
 by camera alone would put a busy camera (one can send a large share of all
 frames) into a single task. Instead every camera's timeline is cut into time
-buckets (one hour by default). Windows run per (camera, bucket), in parallel,
+buckets (ten minutes by default, a parameter). Windows run per (camera,
+bucket), in parallel,
 and a small per-bucket summary (one row per camera and bucket, no frames)
 carries what crosses a bucket edge: the previous frame, the frame count so
 far, the latest session start, the greatest event time published so far.
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from camflow.functions.labels import DEFAULT_TARGETS, max_target_score
 from camflow.functions.times import seconds_between
 
-BUCKET_SECONDS = 3600
+# Bucket length: a hot camera's bucket is what one task sorts. Ten minutes
+# keeps that bounded while the per-bucket summary stays small
+# (144 rows per camera and day).
+BUCKET_SECONDS = 600
 KEY = "camera_id"
 
 
