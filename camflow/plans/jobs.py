@@ -21,6 +21,7 @@ from camflow.operators.legacy import backfill_legacy_records as convert_legacy
 from camflow.operators.legacy import legacy_flag_audit as audit_legacy
 from camflow.operators.log_quality import dedupe_redeliveries as dedupe
 from camflow.operators.merge import update_rows_by_key, upsert_by_key
+from camflow.operators.redeliveries import first_deliveries
 from camflow.plans.common import Tables
 from camflow.plans.reports import unlabeled_frames_list
 from camflow.schemas import RECORD_COLUMNS
@@ -84,9 +85,13 @@ def frames_table_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annotate_frames_stub(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every distinct frame of the log with the stand-in labeler."""
+    """Label every distinct frame of the log with the stand-in labeler.
+
+    The first delivery of each message is labelled, once; payloads are not
+    shuffled to find it.
+    """
     t = Tables(spark, tables_dir)
-    frames = t.messages().select("message_id", "payload").dropDuplicates(["message_id"])
+    frames = first_deliveries(t.messages()).select("message_id", "payload")
     labelled = annotate_frames(frames, stand_in_labeler)
     return labelled.select(
         "message_id", F.octet_length("payload").cast("bigint").alias("n_bytes"), "label_annotations", "is_car"
@@ -162,10 +167,7 @@ def upsert_relabeled_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{base}/frames"
     append_partitioned(frame_records(t.messages(), t.responses()), table)
     todo = unlabeled_frames_list(t).select("message_id")
-    payloads = (
-        t.messages().select("message_id", "payload").join(todo, "message_id", "left_semi")
-        .dropDuplicates(["message_id"])
-    )
+    payloads = first_deliveries(t.messages()).select("message_id", "payload").join(todo, "message_id", "left_semi")
     relabeled = annotate_frames(payloads, stand_in_labeler)
     updates = relabeled.select(
         "message_id", "labels", "is_car", F.lit(None).cast("string").alias("label_error")
