@@ -134,7 +134,7 @@ def frame_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     log_dir = f"{t.out('frame_publish')}/log"
-    frames = with_event_time(t.messages()).where(F.col("event_timestamp").isNotNull())
+    frames = with_event_time(first_deliveries(t.messages())).where(F.col("event_timestamp").isNotNull())
     msgs = frames.select(
         "message_id",
         "payload",
@@ -143,7 +143,7 @@ def frame_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit("camera_id"), F.col("camera_id"),
         ).alias("attributes"),
         "publish_time",
-    ).dropDuplicates(["message_id"])
+    )
     append_messages(msgs, log_dir)
     return spark.read.parquet(log_dir)
 
@@ -226,8 +226,9 @@ def legacy_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_reprocessed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge relabeled archive frames into the converted legacy table by path.
 
-    The converted table is stored first; the merge then runs twice with the
-    same source to show it is idempotent.
+    The converted table is stored first, then merged with the relabeled rows
+    (staged once, so a repeated merge sees the same source and changes
+    nothing).
     """
     t = Tables(spark, tables_dir)
     table = f"{t.out('upsert_reprocessed_records')}/records"
@@ -249,8 +250,7 @@ def upsert_reprocessed_records(spark: SparkSession, tables_dir: str) -> DataFram
     )
     staged = f"{t.out('upsert_reprocessed_records')}/source"
     source.write.parquet(staged)
-    for _ in range(2):
-        upsert_by_key(spark, table, spark.read.parquet(staged), "frame_path")
+    upsert_by_key(spark, table, spark.read.parquet(staged), "frame_path")
     return spark.read.parquet(table).select("frame_path", "event_timestamp", "is_car", "labels", "origin")
 
 
