@@ -22,13 +22,13 @@ def succeeded():
 def latest_label_response(responses: DataFrame) -> DataFrame:
     """One row per message id in the responses.
 
-    Columns: ``message_id, chosen_request_id, n_calls, n_failed,
-    last_error_code, last_error_message, label_annotations``.
+    Columns: ``message_id, chosen_request_id, chosen_requested_at, n_calls,
+    n_failed, last_error_code, last_error_message, label_annotations``.
     """
     order = F.struct(F.col("requested_at"), F.col("request_id"))
     ok = succeeded()
     failed = F.col("error").isNotNull()
-    chosen = F.max_by(F.struct("request_id", "label_annotations"), F.when(ok, order))
+    chosen = F.max_by(F.struct("request_id", "requested_at", "label_annotations"), F.when(ok, order))
     last_failure = F.max_by(F.col("error"), F.when(failed, order))
     return (
         responses.groupBy("message_id")
@@ -41,6 +41,7 @@ def latest_label_response(responses: DataFrame) -> DataFrame:
         .select(
             "message_id",
             F.col("chosen.request_id").alias("chosen_request_id"),
+            F.col("chosen.requested_at").alias("chosen_requested_at"),
             "n_calls",
             "n_failed",
             F.col("last_error.code").alias("last_error_code"),
@@ -53,3 +54,26 @@ def latest_label_response(responses: DataFrame) -> DataFrame:
 def chosen_labels(summary: DataFrame) -> DataFrame:
     """Messages with a chosen call: ``message_id, label_annotations``."""
     return summary.where(F.col("chosen_request_id").isNotNull()).select("message_id", "label_annotations")
+
+
+def labeling_latency_report(frames: DataFrame, summary: DataFrame, slow_seconds: float = 60.0) -> DataFrame:
+    """How long after publishing each frame its counted labeling call was made.
+
+    ``frames``: distinct valid frames (``message_id, camera_id,
+    event_timestamp, publish_time``). Per camera and UTC event date:
+    ``n_frames`` labelled, ``mean_latency_s``, ``max_latency_s`` and
+    ``n_slow`` (calls made more than ``slow_seconds`` after publishing).
+    """
+    chosen = summary.where(F.col("chosen_request_id").isNotNull()).select("message_id", "chosen_requested_at")
+    latency = (F.unix_micros("chosen_requested_at") - F.unix_micros("publish_time")) / F.lit(1_000_000.0)
+    return (
+        frames.join(chosen, "message_id")
+        .withColumn("__lat", latency)
+        .groupBy("camera_id", F.to_date("event_timestamp").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_frames"),
+            F.avg("__lat").alias("mean_latency_s"),
+            F.max("__lat").alias("max_latency_s"),
+            F.count(F.when(F.col("__lat") > F.lit(slow_seconds), F.lit(1))).alias("n_slow"),
+        )
+    )

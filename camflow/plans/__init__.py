@@ -41,6 +41,7 @@ from camflow.plans.reports import (
     label_score_drift,
     label_score_histogram,
     label_vocabulary,
+    labeling_latency_report,
     late_data_count_corrections,
     latest_label_response,
     lateness_quantiles,

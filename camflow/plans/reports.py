@@ -14,6 +14,7 @@ from camflow.functions.names import frame_blob_name, frame_path
 from camflow.operators import detections, label_stats, log_quality, timelines
 from camflow.operators.frames import attach_recorded_labels
 from camflow.operators.legacy import backfill_legacy_records
+from camflow.operators import responses as responses_ops
 from camflow.operators.responses import latest_label_response as choose_responses
 from camflow.operators.validate import validate_messages as validate
 from camflow.plans.common import Tables
@@ -36,7 +37,8 @@ def message_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_label_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labeling call that counts for each message, with call counts."""
-    return choose_responses(Tables(spark, tables_dir).responses()).drop("last_error_message")
+    return choose_responses(Tables(spark, tables_dir).responses()).drop("last_error_message",
+                                                                       "chosen_requested_at")
 
 
 def unlabeled_frames_list(t: Tables) -> DataFrame:
@@ -220,3 +222,9 @@ def label_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly mean score per camera and description against the week before."""
     return label_stats.label_score_drift(Tables(spark, tables_dir).labeled())
 
+
+
+def labeling_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from publishing a frame to its counted labeling call, per camera and day."""
+    t = Tables(spark, tables_dir)
+    return responses_ops.labeling_latency_report(t.frames(), choose_responses(t.responses()))
