@@ -16,6 +16,7 @@ from camflow.plans.jobs import (
     publish_archive_to_log,
     reconcile_archive_and_records,
     reprocess_archive,
+    running_frame_rate_stream,
     stream_ingest_health,
     unlabeled_frames,
     upsert_relabeled_frames,

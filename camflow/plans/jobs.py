@@ -31,6 +31,7 @@ from camflow.streaming.jobs import (
     start_frame_rate_stream,
     start_ingest_health_stream,
     start_ingest_stream,
+    start_running_frame_rate_stream,
 )
 
 log = logging.getLogger(__name__)
@@ -284,3 +285,12 @@ def detection_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       file_glob=LOG_FILE_GLOB)
     q.awaitTermination()
     return spark.read.parquet(sink)
+
+
+def running_frame_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running frame rate and caption per frame, kept by a checkpointed stream."""
+    base = Tables(spark, tables_dir).out("running_frame_rate_stream")
+    sink = f"{base}/rates"
+    q = start_running_frame_rate_stream(spark, tables_dir, sink, f"{base}/checkpoint", file_glob=LOG_FILE_GLOB)
+    q.awaitTermination()
+    return spark.read.parquet(sink)

@@ -7,6 +7,7 @@ from camflow.streaming.jobs import (
     start_frame_rate_stream,
     start_ingest_health_stream,
     start_ingest_stream,
+    start_running_frame_rate_stream,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "start_frame_rate_stream",
     "start_ingest_health_stream",
     "start_ingest_stream",
+    "start_running_frame_rate_stream",
 ]
