@@ -53,13 +53,17 @@ def previous_in_order(df: DataFrame, value: Column | str, order: Sequence[str],
     NULL for the key's first row. Works across bucket edges through the
     per-bucket last value.
     """
+    # When the value is the leading order column, a bucket's last value is its
+    # maximum: a hash aggregation instead of a sort of every row.
+    leading = isinstance(value, str) and value == order[0]
     value = F.col(value) if isinstance(value, str) else value
     w = Window.partitionBy(key, bucket).orderBy(*order)
     base = df.withColumn("__v", value)
     local = base.withColumn("__rn", F.row_number().over(w)).withColumn("__lag", F.lag("__v").over(w))
+    last_value = F.max("__v") if leading else F.max_by("__v", F.struct(*order))
     last = (
         base.groupBy(key, bucket)
-        .agg(F.max_by("__v", F.struct(*order)).alias("__last"))
+        .agg(last_value.alias("__last"))
         .withColumn("__prev_bucket", F.lag("__last").over(Window.partitionBy(key).orderBy(bucket)))
         .drop("__last")
     )
@@ -104,7 +108,7 @@ def _bucketed(frames: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
     follow reuse it.
     """
     b = frames.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds))
-    return b.repartition(KEY, "bucket").dropDuplicates([KEY, "bucket", "message_id"])
+    return b.repartition(KEY, "bucket").distinct()
 
 
 def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

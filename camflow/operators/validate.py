@@ -56,16 +56,13 @@ def valid_frames(messages: DataFrame, extra: list[str] | None = None) -> DataFra
 
     Columns: ``message_id, camera_id, event_timestamp, publish_time, n_bytes``
     plus ``extra`` ones computed by ``with_event_time``. Copies of a message are
-    identical rows, so any one of them stands for all. Only the narrow columns
-    are shuffled, never the payload.
+    identical rows, so a row-level ``distinct`` removes them: a hash
+    aggregation over the narrow columns only (the payload is never shuffled),
+    inside a partitioning by message id that later joins on the id reuse.
     """
     cols = ["message_id", "camera_id", "event_timestamp", "publish_time", "n_bytes"] + list(extra or [])
-    return (
-        with_event_time(messages)
-        .where(F.col("event_timestamp").isNotNull())
-        .select(*cols)
-        .dropDuplicates(["message_id"])
-    )
+    rows = with_event_time(messages).where(F.col("event_timestamp").isNotNull()).select(*cols)
+    return rows.repartition("message_id").distinct()
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
