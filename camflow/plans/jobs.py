@@ -187,10 +187,10 @@ def reprocess_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = archive_ops.reprocess_archive(objects, stand_in_labeler)
     path = f"{t.out('reprocess_archive')}/records"
     out.write.parquet(path)
-    stored = spark.read.parquet(path)
-    log.info("reprocess_archive skipped %d objects",
-             t.archive().count() - stored.count())
-    return stored
+    names = archive_ops.parsed_objects(t.archive().select("path"))
+    skipped = names.where(~F.col("path").endswith(".jpg") | F.col("name").isNull()).count()
+    log.info("reprocess_archive skipped %d objects", skipped)
+    return spark.read.parquet(path)
 
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
