@@ -78,9 +78,10 @@ def frames_table_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     append_partitioned(frame_records(t.messages(), t.responses()), table)
     start, end = F.to_timestamp(F.lit(LOOKUP_START)), F.to_timestamp(F.lit(LOOKUP_END))
     stored = spark.read.parquet(table)
+    last_instant = F.timestamp_micros(F.unix_micros(end) - F.lit(1))
     return stored.where(
         (F.col("event_date") >= F.to_date(start))
-        & (F.col("event_date") <= F.to_date(end))
+        & (F.col("event_date") <= F.to_date(last_instant))
         & (F.col("camera_id") == F.lit(LOOKUP_CAMERA))
         & (F.col("event_timestamp") >= start)
         & (F.col("event_timestamp") < end)
