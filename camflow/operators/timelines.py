@@ -115,10 +115,10 @@ def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     """Running frame rate of each frame within its camera.
 
     ``frames``: ``message_id, camera_id, event_timestamp`` (copies of a
-    message allowed). Frames are ordered by event time, then message id; ``frames_so_far`` is the
-    position from 1 and ``rate`` is that count over the seconds since the
-    camera's first frame, NULL while no time has passed. ``caption`` is
-    ``FPS: `` and the rate with exactly six decimals.
+    message allowed). Frames are ordered by event time, then message id;
+    ``frames_so_far`` is the position from 1 and ``rate`` is that count over
+    the seconds since the camera's first frame, NULL while no time has
+    passed. ``caption`` is ``FPS: `` and the rate with exactly six decimals.
     """
     order = ["event_timestamp", "message_id"]
     f = _bucketed(frames.select("message_id", KEY, "event_timestamp"), "event_timestamp", bucket_seconds)

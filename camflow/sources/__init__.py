@@ -1,5 +1,6 @@
 """Readers: the message log (batch and stream), responses, archive, registry."""
 
+from camflow.sources.kafka import messages_from_kafka_rows, stream_messages_from_kafka
 from camflow.sources.tables import (
     read_archive_files,
     read_archive_objects,
@@ -13,6 +14,8 @@ from camflow.sources.tables import (
 )
 
 __all__ = [
+    "messages_from_kafka_rows",
+    "stream_messages_from_kafka",
     "read_archive_files",
     "read_archive_objects",
     "read_cameras",
