@@ -76,14 +76,14 @@ def frame_records(messages: DataFrame, responses: DataFrame, root: str = DEFAULT
 
 
 def labeled_frames(messages: DataFrame, responses: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
-                   threshold: float = DEFAULT_THRESHOLD, extra: list[str] | None = None) -> DataFrame:
+                   threshold: float = DEFAULT_THRESHOLD, with_bytes: bool = False) -> DataFrame:
     """Distinct frames with a valid event time and a chosen call.
 
-    Columns: ``message_id, camera_id, event_timestamp, publish_time, n_bytes,
-    label_annotations, is_car`` (plus ``extra``). Both sides are keyed by
-    message id, so the join reuses their partitioning.
+    Columns: ``message_id, camera_id, event_timestamp, publish_time,
+    label_annotations, is_car`` (plus ``n_bytes`` when ``with_bytes``). Both
+    sides are keyed by message id, so the join reuses their partitioning.
     """
-    frames = valid_frames(messages, extra)
+    frames = valid_frames(messages, with_bytes)
     chosen = chosen_labels(latest_label_response(responses))
     return frames.join(chosen, "message_id", "inner").withColumn(
         "is_car", target_flag(F.col("label_annotations"), targets, threshold)

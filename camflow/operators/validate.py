@@ -51,16 +51,17 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_frames(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def valid_frames(messages: DataFrame, with_bytes: bool = False) -> DataFrame:
     """Distinct ``message_id`` with a valid event time.
 
-    Columns: ``message_id, camera_id, event_timestamp, publish_time, n_bytes``
-    plus ``extra`` ones computed by ``with_event_time``. Copies of a message are
-    identical rows, so a row-level ``distinct`` removes them: a hash
-    aggregation over the narrow columns only (the payload is never shuffled),
-    inside a partitioning by message id that later joins on the id reuse.
+    Columns: ``message_id, camera_id, event_timestamp, publish_time``, plus
+    ``n_bytes`` when ``with_bytes`` (which makes the scan read payloads, so
+    only jobs that use sizes ask for it). Copies of a message are identical
+    rows, so a row-level ``distinct`` removes them: a hash aggregation over
+    the narrow columns only, inside a partitioning by message id that later
+    joins on the id reuse.
     """
-    cols = ["message_id", "camera_id", "event_timestamp", "publish_time", "n_bytes"] + list(extra or [])
+    cols = ["message_id", "camera_id", "event_timestamp", "publish_time"] + (["n_bytes"] if with_bytes else [])
     rows = with_event_time(messages).where(F.col("event_timestamp").isNotNull()).select(*cols)
     return rows.repartition("message_id").distinct()
 

@@ -34,18 +34,18 @@ class Tables:
     def cameras(self) -> DataFrame:
         return sources.read_cameras(self.spark, self.dir)
 
-    def frames(self) -> DataFrame:
-        """Distinct message ids with a valid event time."""
-        return valid_frames(self.messages())
+    def frames(self, with_bytes: bool = False) -> DataFrame:
+        """Distinct message ids with a valid event time (sizes on request)."""
+        return valid_frames(self.messages(), with_bytes)
 
     def valid_rows(self) -> DataFrame:
         """Delivered rows with a valid event time, copies kept (narrow columns)."""
         rows = with_event_time(self.messages()).where(F.col("event_timestamp").isNotNull())
         return rows.select("message_id", "camera_id", "event_timestamp", "publish_time")
 
-    def labeled(self) -> DataFrame:
+    def labeled(self, with_bytes: bool = False) -> DataFrame:
         """Distinct valid frames with a chosen labeling call and ``is_car``."""
-        return labeled_frames(self.messages(), self.responses())
+        return labeled_frames(self.messages(), self.responses(), with_bytes=with_bytes)
 
     def labeled_lists(self) -> DataFrame:
         """Chosen lists of distinct message ids present in the log."""

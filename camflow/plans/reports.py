@@ -61,7 +61,7 @@ def unlabeled_frames_list(t: Tables) -> DataFrame:
 def camera_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera and day: frames, bytes, time range, labelled and flagged."""
     t = Tables(spark, tables_dir)
-    frames = attach_recorded_labels(t.frames(), choose_responses(t.responses()))
+    frames = attach_recorded_labels(t.frames(with_bytes=True), choose_responses(t.responses()))
     return log_quality.camera_daily_summary(frames)
 
 
@@ -193,7 +193,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stable 1% sample of flagged frames for human review, with their paths."""
-    frames = detections.review_sample(Tables(spark, tables_dir).labeled())
+    frames = detections.review_sample(Tables(spark, tables_dir).labeled(with_bytes=True))
     blob = frame_blob_name(F.col("message_id"), F.col("event_timestamp"), F.col("n_bytes"))
     return frames.select("message_id", "camera_id", "event_timestamp", frame_path(blob).alias("frame_path"))
 

@@ -139,6 +139,9 @@ NO_PAYLOAD_JOBS = [
     "capture_sessions", "camera_outages", "running_frame_rate", "detection_counts_hourly", "frame_classify",
     "label_vocabulary", "threshold_sweep", "arrival_lateness_report", "out_of_order_arrivals",
     "detection_episodes", "approx_distinct_frames_per_camera", "message_rejects_report", "unknown_camera_ids",
+    "lateness_quantiles", "camera_status", "labeling_latency_report", "label_score_drift", "top_cameras_by_detections",
+    "sliding_detection_rate", "hourly_traffic_profile", "detection_counts_daily_rollup", "detection_counts_by_site",
+    "late_data_count_corrections", "label_cooccurrence", "label_score_histogram", "latest_label_response",
 ]
 
 
