@@ -121,3 +121,13 @@ def test_update_rows_touches_only_matching_keys(spark, scratch):
         update_rows_by_key(spark, table, updates, "key")
     got = sorted((r["key"], r["value"]) for r in spark.read.parquet(table).collect())
     assert got == [("a", "y"), ("a", "y"), ("b", "x")]
+
+
+def test_frame_archive_sink_lists_every_nonempty_frame_byte_for_byte(spark, sf_small):
+    import camflow.plans as plans
+    from camflow.operators.frames import named_frames
+
+    listed = {r["path"]: bytes(r["content"]) for r in plans.frame_archive_sink(spark, sf_small).collect()}
+    frames = named_frames(read_messages(spark, sf_small), keep_payload=True)
+    want = {r["frame_path"]: bytes(r["payload"]) for r in frames.where("n_bytes > 0").collect()}
+    assert listed == want
