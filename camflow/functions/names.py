@@ -61,8 +61,9 @@ def frame_blob_name(message_id: Column, event_timestamp: Column, n_bytes: Column
 
 
 def _name_regex(root: str, prefix: str) -> str:
-    base = (root.rstrip("/") + "/" + prefix).replace("\\", "\\\\")
-    quoted = "\\Q" + base + "\\E"
+    base = root.rstrip("/") + "/" + prefix
+    # \Q...\E quotes the root and prefix literally (an "\E" inside would end it).
+    quoted = "\\Q" + base.replace("\\E", "\\E\\\\E\\Q") + "\\E"
     return (
         "^" + quoted + r"out-(\d{4}-\d{2}-\d{2})_(\d{2})-(\d{2})-(\d{2})-(\d{2})"
         r"-bytes-(\d+)-rand-([a-zA-Z0-9]{8})\.jpg\z"
