@@ -28,6 +28,7 @@ from camflow.plans.common import Tables
 from camflow.plans.reports import unlabeled_frames_list
 from camflow.schemas import RECORD_COLUMNS
 from camflow.sinks.tables import append_messages, append_partitioned
+from camflow.sources.tables import read_frames_window
 from camflow.streaming.jobs import (
     start_detection_counts_stream,
     start_frame_rate_stream,
@@ -76,16 +77,8 @@ def frames_table_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     table = f"{t.out('frames_table_time_window')}/frames"
     append_partitioned(frame_records(t.messages(), t.responses()), table)
-    start, end = F.to_timestamp(F.lit(LOOKUP_START)), F.to_timestamp(F.lit(LOOKUP_END))
-    stored = spark.read.parquet(table)
-    last_instant = F.timestamp_micros(F.unix_micros(end) - F.lit(1))
-    return stored.where(
-        (F.col("event_date") >= F.to_date(start))
-        & (F.col("event_date") <= F.to_date(last_instant))
-        & (F.col("camera_id") == F.lit(LOOKUP_CAMERA))
-        & (F.col("event_timestamp") >= start)
-        & (F.col("event_timestamp") < end)
-    ).select("message_id", "camera_id", "event_timestamp", "frame_path", "n_bytes", "is_car", "labels")
+    window = read_frames_window(spark, table, LOOKUP_CAMERA, LOOKUP_START, LOOKUP_END)
+    return window.select("message_id", "camera_id", "event_timestamp", "frame_path", "n_bytes", "is_car", "labels")
 
 
 def annotate_frames_stub(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from camflow.sources.tables import (
     read_archive_objects,
     read_cameras,
     read_frame_records,
+    read_frames_window,
     read_label_responses,
     read_messages,
     read_table,
@@ -20,6 +21,7 @@ __all__ = [
     "read_archive_objects",
     "read_cameras",
     "read_frame_records",
+    "read_frames_window",
     "read_label_responses",
     "read_messages",
     "read_table",

@@ -92,3 +92,22 @@ def stream_messages(spark: SparkSession, log_dir: str, file_glob: str | None = N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(log_dir)
+
+
+def read_frames_window(spark: SparkSession, table_dir: str, camera_id: str, start: str, end: str) -> DataFrame:
+    """Stored frame records of one camera with event time in ``[start, end)``.
+
+    The frames table is partitioned by ``event_date``; the date bounds are
+    derived from the range (the end is exclusive) so only the touched date
+    partitions are listed and read.
+    """
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    last_instant = F.timestamp_micros(F.unix_micros(hi) - F.lit(1))
+    stored = spark.read.parquet(table_dir)
+    return stored.where(
+        (F.col("event_date") >= F.to_date(lo))
+        & (F.col("event_date") <= F.to_date(last_instant))
+        & (F.col("camera_id") == F.lit(camera_id))
+        & (F.col("event_timestamp") >= lo)
+        & (F.col("event_timestamp") < hi)
+    )

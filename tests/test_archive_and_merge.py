@@ -131,3 +131,26 @@ def test_frame_archive_sink_lists_every_nonempty_frame_byte_for_byte(spark, sf_s
     frames = named_frames(read_messages(spark, sf_small), keep_payload=True)
     want = {r["frame_path"]: bytes(r["payload"]) for r in frames.where("n_bytes > 0").collect()}
     assert listed == want
+
+
+def test_frames_window_reads_one_camera_and_range(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from camflow.operators.frames import frame_records
+    from camflow.sinks.tables import append_partitioned
+    from camflow.sources import read_frames_window, read_label_responses
+
+    records = frame_records(read_messages(spark, sf_small), read_label_responses(spark, sf_small))
+    table = f"{scratch}/frames"
+    append_partitioned(records, table)
+    got = read_frames_window(spark, table, "cam-a18", "2025-03-09T00:00:00Z", "2025-03-10T00:00:00Z")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "(event_date" in plan and "<= 2025-03-09" in plan
+    want = records.where(
+        (F.col("camera_id") == "cam-a18")
+        & (F.col("event_timestamp") >= F.lit("2025-03-09 00:00:00").cast("timestamp"))
+        & (F.col("event_timestamp") < F.lit("2025-03-10 00:00:00").cast("timestamp"))
+    )
+    n = want.count()
+    assert n > 0
+    assert sorted(r["message_id"] for r in got.collect()) == sorted(r["message_id"] for r in want.collect())
