@@ -7,6 +7,7 @@ outputs place them under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,17 +24,19 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: side outputs and lineage cuts must land on
-    storage every executor can reach, never on a machine-local folder.
+    Where it is unset, a local session (one machine, so any folder is shared)
+    gets a temporary folder; on a cluster this raises: side outputs and
+    lineage cuts must land on storage that every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that write side outputs"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that write side outputs"
+            )
+        root = tempfile.mkdtemp(prefix="camflow-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
