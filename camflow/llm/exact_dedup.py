@@ -38,7 +38,7 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
         keyed.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(key, {SKETCH_COUNTERS})").alias("sketch"))
         # A constant key: sketches of empty partitions cannot be merged, and groups have none.
-        .groupBy(F.lit(0))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_COUNTERS})").alias("sketch"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {MAX_FREQUENT})")).alias("found"))
         .where("found.item is not null")

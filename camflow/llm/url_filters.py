@@ -88,10 +88,12 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, def
     spark = pages.sparkSession
     addresses = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
                              url_path(F.col(url_col)).alias("path"))
-    listed = spark.createDataFrame(
-        [(i, r.verdict, r.pattern, list(r.literals) or [""], r.priority, r.name) for i, r in enumerate(rules)],
-        "rule_id int, verdict string, pattern string, literals array<string>, priority int, name string",
-    )
+    listed = spark.range(1).select(F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("rule_id"), F.lit(r.verdict).alias("verdict"), F.lit(r.pattern).alias("pattern"),
+            F.array(*map(F.lit, r.literals or ("",))).alias("literals"), F.lit(r.priority).alias("priority"),
+            F.lit(r.name).cast("string").alias("name"))
+        for i, r in enumerate(rules)])).alias("rule")).select("rule.*")
     # The empty token stands for rules without literals; every address has it.
     site = F.concat("host", "path")
     tokens = (
