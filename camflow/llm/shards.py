@@ -26,8 +26,9 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def sharded(docs: DataFrame, shards: int | None = None) -> DataFrame:
-    """``shard, doc_id, text``, with as many shards as the session has shuffle partitions."""
-    shards = shards or shuffle_partitions(docs.sparkSession)
+    """``shard, doc_id, text``, by default with three shards per shuffle partition
+    of the session: one shard at a time is held in memory."""
+    shards = shards or 3 * shuffle_partitions(docs.sparkSession)
     return docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "text")
 
 
