@@ -168,8 +168,12 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         lambda a, b: linked_in_tree(a, b), "a bigint, b bigint")
 
 
-def alike_in_size(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+def can_link(n_a: str, room_a: str, n_b: str, room_b: str) -> Column:
+    """Whether two sets can link if a shingle is their first common one.
+
+    ``room`` counts a set's shared shingles from that one on: no more can be
+    common. A linked pair passes at its first common shingle."""
+    return F.least(room_a, room_b) * (100 + PERCENT) >= (F.col(n_a) + F.col(n_b)) * PERCENT
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -202,22 +206,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
 
     # A partner shares at least PERCENT of the set, so one of these first shingles.
     prefix = F.size("shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100).cast("int") + 1
-    keys = sets.select("doc_id", "n_shingles", F.explode(F.slice("shingles", F.lit(1), prefix)).alias("shingle"))
-    shared_keys = keys.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    keys = stored(keys.join(shared_keys, "shingle").select("shingle", "doc_id", "n_shingles", "least"), "shingle_keys")
-    to_least = keys.where("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
+    keys = sets.select("doc_id", "n_shingles", F.size("shingles").alias("size"), F.posexplode(
+        F.slice("shingles", F.lit(1), prefix)).alias("at", "shingle")).withColumn("room", F.col("size") - F.col("at")).drop("size", "at")
+    place = F.struct("doc_id", "n_shingles", "room")
+    shared_keys = keys.groupBy("shingle").agg(F.min(place).alias("least"), F.max("doc_id").alias("most")).where("least.doc_id < most").drop("most")
+    keys = stored(keys.join(shared_keys, "shingle"), "shingle_keys")
+    to_least = keys.where("doc_id <> least.doc_id").where(can_link("n_shingles", "room", "least.n_shingles", "least.room")).select(
+        F.col("least.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(verified(to_least, sets).unionAll(equal), "near_links")
     groups = components(links)
 
     # Pairs that the first comparison left in different groups.
     grouped = keys.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "shingle", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component"))
+        "shingle", "doc_id", "n_shingles", "room", F.coalesce("component_id", "doc_id").alias("component"))
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_keys = grouped.join(split.select("shingle"), "shingle", "left_semi")
-    one, other = (open_keys.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component")]) for side in "ab")
+    one, other = (open_keys.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "room", "component")]) for side in "ab")
     open_pairs = (
         one.join(other, "shingle").where("doc_id_a < doc_id_b and component_a <> component_b")
-        .where(alike_in_size("n_shingles_a", "n_shingles_b"))
+        .where(can_link("n_shingles_a", "room_a", "n_shingles_b", "room_b"))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
         .join(to_least, ["a", "b"], "left_anti")
     )
