@@ -28,7 +28,7 @@ from camflow.plans.common import Tables
 from camflow.plans.reports import unlabeled_frames_list
 from camflow.schemas import RECORD_COLUMNS
 from camflow.sinks.tables import append_messages, append_partitioned
-from camflow.sources.tables import read_frames_window
+from camflow.sources.tables import messages_location, read_frames_window
 from camflow.streaming.jobs import (
     start_detection_counts_stream,
     start_frame_rate_stream,
@@ -44,8 +44,6 @@ LOOKUP_CAMERA = "cam-a07"
 LOOKUP_START = "2025-03-09T00:00:00Z"
 LOOKUP_END = "2025-03-10T00:00:00Z"
 
-LOG_FILE_GLOB = "frame_messages.parquet"
-
 
 def ingest_frames_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every frame and append one record per valid row to the table."""
@@ -61,8 +59,7 @@ def ingest_frames_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     base = t.out("ingest_frames_stream")
     out = IngestTargets(f"{base}/frames", f"{base}/archive", f"{base}/rejects")
-    q = start_ingest_stream(spark, tables_dir, t.responses(), out, f"{base}/checkpoint",
-                            file_glob=LOG_FILE_GLOB)
+    q = start_ingest_stream(spark, messages_location(tables_dir), t.responses(), out, f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(out.table_dir).select(*RECORD_COLUMNS)
 
@@ -252,7 +249,7 @@ def camera_frame_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-camera frame rate kept by a checkpointed stream over the log."""
     base = Tables(spark, tables_dir).out("camera_frame_rate_stream")
     sink = f"{base}/rates"
-    q = start_frame_rate_stream(spark, tables_dir, sink, f"{base}/checkpoint", file_glob=LOG_FILE_GLOB)
+    q = start_frame_rate_stream(spark, messages_location(tables_dir), sink, f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(sink).select("camera_id", "n_frames", "first_event", "last_event", "rate")
 
@@ -261,7 +258,7 @@ def stream_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries, rejects and late rows per camera and publish hour, streamed."""
     base = Tables(spark, tables_dir).out("stream_ingest_health")
     sink = f"{base}/health"
-    q = start_ingest_health_stream(spark, tables_dir, sink, f"{base}/checkpoint", file_glob=LOG_FILE_GLOB)
+    q = start_ingest_health_stream(spark, messages_location(tables_dir), sink, f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(sink).select("camera_id", "publish_hour", "n_rows", "n_rejected", "n_late")
 
@@ -274,8 +271,7 @@ def detection_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     base = t.out("detection_counts_stream")
     sink = f"{base}/counts"
-    q = start_detection_counts_stream(spark, tables_dir, t.responses(), sink, f"{base}/checkpoint",
-                                      file_glob=LOG_FILE_GLOB)
+    q = start_detection_counts_stream(spark, messages_location(tables_dir), t.responses(), sink, f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -284,6 +280,6 @@ def running_frame_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Running frame rate and caption per frame, kept by a checkpointed stream."""
     base = Tables(spark, tables_dir).out("running_frame_rate_stream")
     sink = f"{base}/rates"
-    q = start_running_frame_rate_stream(spark, tables_dir, sink, f"{base}/checkpoint", file_glob=LOG_FILE_GLOB)
+    q = start_running_frame_rate_stream(spark, messages_location(tables_dir), sink, f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(sink)

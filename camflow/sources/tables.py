@@ -79,18 +79,31 @@ def read_archive_files(spark: SparkSession, archive_dir: str, glob: str = "*.jpg
     return df.select("path", "modificationTime", "length", "content")
 
 
+# With scan files of about 128 MB, a micro-batch reads up to some 60 GB.
+DEFAULT_FILES_PER_TRIGGER = 500
+
+
+def messages_location(tables_dir: str) -> str:
+    """Where to stream the message log of a tables folder from.
+
+    The log is one file or a folder of part files. A stream can read a single
+    file only through a pattern, and a pattern finds a folder as well.
+    """
+    return f"{tables_dir}/frame_messages.parque[t]"
+
+
 def stream_messages(spark: SparkSession, log_dir: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the message log folder as a stream with the declared schema.
 
     ``file_glob`` restricts the files picked up (``pathGlobFilter``);
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch, so a long log is worked
+    off in several.
     """
     reader = spark.readStream.schema(schemas.FRAME_MESSAGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
     return reader.parquet(log_dir)
 
 
