@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camflow.llm.components import components
-from camflow.llm.shards import U64, group_starts, joined, ranges_of, shard_of, sharded, table, unpack
+from camflow.llm.shards import (
+    U64, from_planes, group_starts, joined, pack_sorted, planes, ranges_of, shard_of, sharded, table, unpack_sorted,
+)
 from camflow.llm.tables import read_table, shuffle_partitions, stored
 from camflow.llm.text_arrays import flat_texts, mixed, running_hash, sliced, span_hashes, window_hashes, word_spans
 from camflow.shipping import ship_package
@@ -35,6 +37,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75  # least share of common shingles
 # Sets compared with one document in one task.
 TREE_SETS = 1_000
+# Shards exchange the upper 47 bits of a hash. Two shingles that agree there only
+# count as shared by mistake, which costs a comparison and never a link.
+UPPER = ~U64(2**17 - 1)
+SEVERAL = U64(2**16)  # marks a shingle that several documents of the shard hold
 
 SENT = pa.schema([("range", pa.int32()), ("shard", pa.int32()), ("hashes", pa.binary())])
 SHARED = pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("spread", pa.binary())])
@@ -46,7 +52,7 @@ LOWER[65:91] += 32
 
 
 def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, hash)`` of the distinct shingles of each text, sorted; the lowest bit is free."""
+    """``(text, hash)`` of the distinct shingles of each text, sorted."""
     data, offsets = flat_texts(texts["text"])
     data = LOWER[data]
     starts, ends, text = word_spans(data, offsets)
@@ -65,7 +71,7 @@ def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
                 total = mixed(total ^ words[first[short] + i])
             parts.append(total)
             owners.append(short)
-    hashes, owners = joined(parts, np.uint64) & ~U64(1), joined(owners, np.int64)
+    hashes, owners = joined(parts, np.uint64), joined(owners, np.int64)
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))[:len(hashes)]
@@ -74,39 +80,39 @@ def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def send_shingles(docs: pa.Table, size: int, ranges: int) -> pa.Table:
     """Distinct shingles of a shard, marked if several of its documents have them."""
-    hashes = np.sort(joined([shingle_sets(part, size)[1] for part in sliced(docs)], np.uint64))
+    hashes = np.sort(joined([shingle_sets(part, size)[1] & UPPER for part in sliced(docs)], np.uint64))
     first = group_starts(hashes)
-    hashes = hashes[first] | (np.diff(np.append(first, len(hashes))) > 1).astype(np.uint64)
-    return table(SENT, [(i, shard_of(docs), hashes[part].tobytes()) for i, part in ranges_of(hashes, ranges)])
+    hashes = hashes[first] | (np.diff(np.append(first, len(hashes))) > 1) * SEVERAL
+    return table(SENT, [(i, shard_of(docs), pack_sorted(hashes[part])) for i, part in ranges_of(hashes, ranges)])
 
 
 def shared_shingles(sent: pa.Table) -> pa.Table:
     """Tell every shard which of its shingles several documents hold, and how widely they are spread."""
-    parts = unpack(sent, "hashes", np.uint64)
+    parts = unpack_sorted(sent, "hashes")
     every = np.sort(joined(parts, np.uint64))
-    first = group_starts(every & ~U64(1))
-    spread = np.add.reduceat(1 + (every & U64(1)).astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-    shared, spread = (every[first] & ~U64(1))[spread > 1], np.minimum(spread[spread > 1], 2**31 - 1).astype(np.int32)
+    first = group_starts(every & UPPER)
+    spread = np.add.reduceat(1 + (every & SEVERAL > 0), first) if len(first) else np.zeros(0, np.int64)
+    shared, spread = (every[first] & UPPER)[spread > 1], np.minimum(spread[spread > 1], 2**31 - 1).astype(np.int32)
     rows = []
     for shard, part in zip(sent["shard"].to_pylist(), parts):
-        part = part & ~U64(1)
+        part = part & UPPER
         at = np.minimum(np.searchsorted(shared, part), max(0, len(shared) - 1))
         found = shared[at] == part if len(shared) else np.zeros(len(part), bool)
-        rows.append((shard, part[found].tobytes(), spread[at[found]].tobytes() if len(shared) else b""))
+        rows.append((shard, pack_sorted(part[found]), planes(spread[at[found]]) if len(shared) else b""))
     return table(SHARED, rows)
 
 
 def ordered_sets(docs: pa.Table, shared: pa.Table, size: int) -> pa.Table:
     """Set sizes of all documents; for those that can have a partner, the shared shingles, rarest first."""
-    known = joined(unpack(shared, "hashes", np.uint64), np.uint64) if len(shared) else np.zeros(0, np.uint64)
-    spread = joined(unpack(shared, "spread", np.int32), np.int32) if len(shared) else np.zeros(0, np.int32)
+    known = joined(unpack_sorted(shared, "hashes") if len(shared) else [], np.uint64)
+    spread = joined([from_planes(cell, np.int32) for cell in shared["spread"].combine_chunks()] if len(shared) else [], np.int32)
     order = np.argsort(known)
     known, spread = known[order], spread[order]
     rows = []
     for part in sliced(docs) if len(docs) else ():
         owners, hashes = shingle_sets(part, size)
-        at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-        found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(known, hashes & UPPER), max(0, len(known) - 1))
+        found = known[at] == hashes & UPPER if len(known) else np.zeros(len(hashes), bool)
         sizes = np.bincount(owners, minlength=len(part))
         held, frequency, of = hashes[found].view(np.int64), spread[at[found]] if len(known) else spread, owners[found]
         order = np.lexsort((held, frequency, of))

@@ -61,6 +61,27 @@ def unpack(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
             for cell in table[column].combine_chunks()]
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, which compresses well where high bytes are alike."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(cell: pa.Scalar, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    parts = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).reshape(-1).view(kind)
+
+
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the planes of their differences."""
+    return planes(np.diff(hashes, prepend=U64(0)))
+
+
+def unpack_sorted(table: pa.Table, column: str) -> list[np.ndarray]:
+    """The sorted hashes of each row that ``pack_sorted`` wrote."""
+    return [np.cumsum(from_planes(cell, np.uint64), dtype=np.uint64) for cell in table[column].combine_chunks()]
+
+
 def joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
