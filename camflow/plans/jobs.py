@@ -264,16 +264,13 @@ def stream_ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detection_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly class counts from the log stream with a 10-minute watermark.
-
-    Returns the windows that closed while the log was consumed; each is final.
-    """
+    """Hourly class counts kept by a stream over the log; late frames correct them."""
     t = Tables(spark, tables_dir)
     base = t.out("detection_counts_stream")
     sink = f"{base}/counts"
     q = start_detection_counts_stream(spark, messages_location(tables_dir), t.responses(), sink, f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).select("window_start", "camera_id", "description", "n_frames")
 
 
 def running_frame_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
