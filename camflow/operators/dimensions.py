@@ -1,11 +1,11 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Broadcasts behind a size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest registry that is shipped whole to every task.
+# Largest table that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 200_000
 
 

@@ -1,8 +1,7 @@
-"""Size-checked broadcasts: the shuffle fallback gives the same rows."""
+"""Joins give the same rows whether or not a side is broadcast."""
 
 from __future__ import annotations
 
-import camflow.operators.dimensions as dims
 from camflow.operators import detections
 from camflow.operators.frames import labeled_frames
 from camflow.operators.redeliveries import first_deliveries
@@ -20,12 +19,17 @@ def test_first_deliveries_without_broadcast(spark, data_root):
         assert small.count() == m.select("message_id").distinct().count()
 
 
-def test_site_counts_without_broadcast(spark, data_root, monkeypatch):
+def test_site_counts_without_broadcast(spark, data_root):
     d = f"{data_root}/odd"
     frames = labeled_frames(read_messages(spark, d), read_label_responses(spark, d))
     cams = read_cameras(spark, d)
     cols = ["site", "event_date", "description", "n_frames", "n_cameras"]
     want = compare.spark_rows(detections.detection_counts_by_site(frames, cams), cols)
-    monkeypatch.setattr(detections, "broadcast_if_small", lambda df, max_rows=0: dims.broadcast_if_small(df, 0))
-    got = compare.spark_rows(detections.detection_counts_by_site(frames, cams), cols)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        got = compare.spark_rows(detections.detection_counts_by_site(frames, cams), cols)
+    finally:
+        spark.conf.set(key, before)
     assert got == want
