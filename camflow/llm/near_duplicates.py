@@ -9,8 +9,10 @@ pair is missed:
 2. Equal sets are settled by digest; one document stands for each.
 3. Of two linked sets, the first shingles (as many as may be missing, plus
    one) share at least one. Sets that share one there are compared: first each
-   with the smallest document of the shingle, which joins most groups; then
-   all pairs that still lie in different groups and can reach the threshold.
+   with the smallest document of the shingle, and with a few that have the same
+   least shingle under some hash function, which joins most groups; then all pairs that still lie in different groups. Pairs that cannot
+   reach the threshold, by what is left of both sets or by bits that tell how
+   much they differ, are left out.
 4. Sets to compare with one document form a prefix tree in the global order.
    A walk through it counts common shingles; sets share the counts of common
    beginnings, and a branch ends where what is left cannot reach the threshold.
@@ -44,9 +46,15 @@ SEVERAL = U64(2**16)  # marks a shingle that several documents of the shard hold
 
 SENT = pa.schema([("range", pa.int32()), ("shard", pa.int32()), ("hashes", pa.binary())])
 SHARED = pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("spread", pa.binary())])
-SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("shingles", pa.list_(pa.int64())),
+                  ("parity", pa.list_(pa.int64())), ("landmarks", pa.list_(pa.int64()))])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
+# 64-bit words of a set's parity bits.
+PARITY_WORDS = 8
+# Hash functions that give each set a landmark, and documents chosen for each landmark.
+LANDMARKS, CHOSEN = 6, 3
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -78,6 +86,30 @@ def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], hashes[new]
 
 
+def parity_bits(owners: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, whether an odd number of its shingles falls on each bit.
+
+    Shingles that two sets share cancel out, so at least as many shingles
+    differ as bits do."""
+    bits = np.zeros((texts, PARITY_WORDS), np.uint64)
+    first = group_starts(owners)
+    if len(first):
+        word, flag = hashes % U64(PARITY_WORDS), U64(1) << (hashes >> U64(58))
+        for i in range(PARITY_WORDS):
+            bits[owners[first], i] = np.bitwise_xor.reduceat(np.where(word == i, flag, U64(0)), first)
+    return bits.view(np.int64)
+
+
+def least_shingles(owners: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, its least shingle under each hash function: mostly the same in similar sets."""
+    least = np.zeros((texts, LANDMARKS), np.uint64)
+    first = group_starts(owners)
+    if len(first):
+        for i in range(LANDMARKS):
+            least[owners[first], i] = np.minimum.reduceat(mixed(hashes + U64(i + 1)), first)
+    return least.view(np.int64)
+
+
 def send_shingles(docs: pa.Table, size: int, ranges: int) -> pa.Table:
     """Distinct shingles of a shard, marked if several of its documents have them."""
     hashes = np.sort(joined([shingle_sets(part, size)[1] & UPPER for part in sliced(docs)], np.uint64))
@@ -118,14 +150,15 @@ def ordered_sets(docs: pa.Table, shared: pa.Table, size: int) -> pa.Table:
         order = np.lexsort((held, frequency, of))
         held, counts = held[order], np.bincount(of, minlength=len(part))
         ends = np.cumsum(counts)
-        for doc, n, m, end in zip(part["doc_id"].to_pylist(), sizes.tolist(), counts.tolist(), ends.tolist()):
+        bits, least = parity_bits(owners, hashes, len(part)), least_shingles(owners, hashes, len(part))
+        for i, (doc, n, m, end) in enumerate(zip(part["doc_id"].to_pylist(), sizes.tolist(), counts.tolist(), ends.tolist())):
             if m and 100 * m >= PERCENT * n and doc is not None:
                 shingles = held[end - m:end]
                 # A set with shingles of its own equals no other.
                 own = b"" if m == n else doc.to_bytes(8, "big", signed=True)
-                rows.append((doc, n, hashlib.blake2b(shingles.tobytes(), digest_size=16, key=own).digest(), shingles))
+                rows.append((doc, n, hashlib.blake2b(shingles.tobytes(), digest_size=16, key=own).digest(), shingles, bits[i], least[i]))
             else:
-                rows.append((doc, n, None, None))
+                rows.append((doc, n, None, None, None, None))
     return table(SETS, rows)
 
 
@@ -182,6 +215,29 @@ def can_link(n_a: str, room_a: str, n_b: str, room_b: str) -> Column:
     return F.least(room_a, room_b) * (100 + PERCENT) >= (F.col(n_a) + F.col(n_b)) * PERCENT
 
 
+def landmark_pairs(sets: DataFrame) -> DataFrame:
+    """Every document (``b``) with a few random ones of the same landmark (``a``), where their sizes allow a link.
+
+    Several groups may hold the same landmark, so that one document would not do for all."""
+    marked = sets.select("doc_id", "n_shingles", F.posexplode("landmarks").alias("function", "landmark"))
+    chosen = marked.groupBy("function", "landmark").agg(
+        F.array(*[F.min(F.struct(F.xxhash64("doc_id", "function", F.lit(i)), "doc_id", "n_shingles")) for i in range(CHOSEN)]).alias("chosen"),
+        F.count("*").alias("documents")).where("documents > 1")
+    return (
+        marked.join(chosen, ["function", "landmark"])
+        .select("doc_id", "n_shingles", F.explode("chosen").alias("other")).where("doc_id <> other.doc_id")
+        .where(F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * PERCENT)
+        .select(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    )
+
+
+def parity_allows() -> Column:
+    """Whether sets ``a`` and ``b`` can link, given that as many shingles differ as parity bits do."""
+    both = F.col("n_shingles_a") + F.col("n_shingles_b")
+    differ = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (both - differ) * (100 + PERCENT) >= both * 2 * PERCENT
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of documents connected by links: ``doc_id, n_shingles, component_id``.
 
@@ -200,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
         .groupBy("range").applyInArrow(shared_shingles, "shard int, hashes binary, spread binary")
     )
     every = stored(texts.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
-        lambda t, s: ordered_sets(t, s, size), "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>"), "shingle_sets")
+        lambda t, s: ordered_sets(t, s, size), "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>, parity array<bigint>, landmarks array<bigint>"), "shingle_sets")
 
     # Equal sets: the smallest id stands for all.
     candidates = every.where("digest is not null")
@@ -208,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
     equal = candidates.select("doc_id", "digest").join(first, "digest").where("doc_id <> first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     sets = candidates.join(first, (candidates["digest"] == first["digest"]) & (F.col("doc_id") == F.col("first")), "left_semi").select(
-        "doc_id", "n_shingles", "shingles")
+        "doc_id", "n_shingles", "shingles", "landmarks")
 
     # A partner shares at least PERCENT of the set, so one of these first shingles.
     prefix = F.size("shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100).cast("int") + 1
@@ -219,18 +275,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
     keys = stored(keys.join(shared_keys, "shingle"), "shingle_keys")
     to_least = keys.where("doc_id <> least.doc_id").where(can_link("n_shingles", "room", "least.n_shingles", "least.room")).select(
         F.col("least.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(verified(to_least, sets).unionAll(equal), "near_links")
+    first_pairs = to_least.unionAll(landmark_pairs(sets)).distinct()
+    links = stored(verified(first_pairs, sets).unionAll(equal), "near_links")
     groups = components(links)
 
     # Pairs that the first comparison left in different groups.
     grouped = keys.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "shingle", "doc_id", "n_shingles", "room", F.coalesce("component_id", "doc_id").alias("component"))
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_keys = grouped.join(split.select("shingle"), "shingle", "left_semi")
-    one, other = (open_keys.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "room", "component")]) for side in "ab")
+    open_keys = grouped.join(split.select("shingle"), "shingle", "left_semi").join(candidates.select("doc_id", "parity"), "doc_id")
+    one, other = (open_keys.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "room", "component", "parity")]) for side in "ab")
     open_pairs = (
         one.join(other, "shingle").where("doc_id_a < doc_id_b and component_a <> component_b")
-        .where(can_link("n_shingles_a", "room_a", "n_shingles_b", "room_b"))
+        .where(can_link("n_shingles_a", "room_a", "n_shingles_b", "room_b") & parity_allows())
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
         .join(to_least, ["a", "b"], "left_anti")
     )

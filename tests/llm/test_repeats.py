@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 
 from camflow.llm.byte_dedup import remove_repeated_bytes
 from camflow.llm.exact_dedup import DUPLICATE_DOCUMENTS_SQL, exact_duplicates
 from camflow.llm.line_dedup import DOCUMENTS_WITHOUT_REPEATED_LINES_SQL, drop_repeated_lines
-from camflow.llm.near_duplicates import near_duplicate_groups
+from camflow.llm.near_duplicates import near_duplicate_groups, parity_bits
 from camflow.llm.phrase_dedup import remove_repeated_phrases
 
 SCHEMA = "doc_id long, text string"
@@ -99,3 +100,14 @@ def test_empty_tables_and_extra_columns(spark):
     clash = spark.createDataFrame([(1, "x" * 50, 7), (2, "x" * 50, 7), (None, None, 7)], SCHEMA + ", lines_removed int")
     assert sorted((r.doc_id or 0, r.text, r.lines_removed) for r in drop_repeated_lines(clash).collect()) == [
         (0, None, 0), (1, "x" * 50, 0), (2, "", 1)]
+
+
+def test_parity_bits_never_exceed_the_differing_shingles():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in (0, 3, 200, 900)]
+    sets.append(np.unique(np.append(sets[2][:180], sets[3][:30])))
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits = parity_bits(owners, np.concatenate(sets), len(sets))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets):
+            assert sum(int(x).bit_count() for x in (bits[a] ^ bits[b]).view(np.uint64)) <= len(np.setxor1d(one, other))
