@@ -37,40 +37,44 @@ def doubled(names: Column, step: int) -> Column:
 
 def run_names(lines: Column, min_lines: int) -> Column:
     """Names of all runs of ``min_lines`` consecutive lines, by prefix doubling."""
-    names, length = F.transform(lines, lambda x: F.unhex(F.md5(x["line"]))), 1
+    names, length = lines["name"], 1
     while length < min_lines:
         step = min(length, min_lines - length)
         names, length = doubled(names, step), length + step
     return names
 
 
-def suffixes(lines: Column, min_lines: int, min_line_chars: int) -> Column:
-    """``name, lines`` of every run that may repeat: all runs of ``min_lines``
-    lines, and single lines that are long enough."""
+def suffixes(lines: Column, min_lines: int) -> Column:
+    """``name, lines`` of every run that may repeat: single lines with a letter
+    or digit, and runs of ``min_lines`` lines that have others among them."""
     runs = F.transform(run_names(lines, min_lines), lambda name, i: F.struct(
-        name.alias("name"), F.slice(lines, i + 1, F.lit(min_lines))["at"].alias("lines")))
-    single = F.transform(
-        F.filter(lines, lambda x: F.length(x["line"]) >= min_line_chars),
-        lambda x: F.struct(F.unhex(F.md5(x["line"])).alias("name"), F.array(x["at"]).alias("lines")),
+        name.alias("name"), F.slice(lines, i + 1, F.lit(min_lines)).alias("lines")))
+    # A repeated run of lines with letters or digits goes line by line already.
+    marked = F.filter(runs, lambda run: F.exists(run["lines"], lambda x: ~x["worded"]))
+    single = F.filter(lines, lambda x: x["worded"])
+    return F.concat(
+        F.transform(marked, lambda run: F.struct(run["name"].alias("name"), run["lines"]["at"].alias("lines"))),
+        F.transform(single, lambda x: F.struct(x["name"].alias("name"), F.array(x["at"]).alias("lines"))),
     )
-    return F.concat(runs, single) if min_lines > 1 else runs
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 2, min_line_chars: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """``doc_id, dropped``: zero-based numbers of the lines to delete, for documents that have any.
 
-    A line goes if it lies in a run of ``min_lines`` lines, or is itself a
-    line of at least ``min_line_chars`` characters, that also begins earlier:
-    in a document with a smaller id, or higher up in the same one. Blank
-    lines neither count nor go.
+    A line goes if it also stands earlier: in a document with a smaller id, or
+    higher up in the same one. Lines without letters or digits, such as closing
+    brackets and rules, go only within a run of ``min_lines`` lines that begins
+    earlier too. Blank lines neither count nor go.
     """
-    numbered = F.filter(
+    solid = F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
         lambda x: F.trim(x["line"]) != "",
     )
+    named = F.transform(solid, lambda x: F.struct(
+        x["at"].alias("at"), F.unhex(F.md5(x["line"])).alias("name"), x["line"].rlike(r"[\p{L}\p{N}]").alias("worded")))
     runs = (
         docs.where("doc_id is not null and text is not null")
-        .select("doc_id", F.explode(bound(numbered, lambda x: suffixes(x, min_lines, min_line_chars))).alias("run"))
+        .select("doc_id", F.explode(bound(named, lambda x: suffixes(x, min_lines))).alias("run"))
         .select("doc_id", "run.name", "run.lines")
     )
     place = F.struct("doc_id", "lines")
@@ -82,7 +86,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = 2, min_line_chars: int = 40
     return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("dropped"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_line_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """Documents with later copies of repeated line runs deleted.
 
     Returns every input row and column; ``text`` lacks the deleted lines, and
@@ -91,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_line_chars: int
     back unchanged with a count of 0. Rows that share an id are read as one
     document.
     """
-    dropped = repeated_lines(docs.select("doc_id", "text"), min_lines, min_line_chars).select(
+    dropped = repeated_lines(docs.select("doc_id", "text"), min_lines).select(
         F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
     kept = bound(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped"), lambda i: F.get(lines, i)), "\n"))
@@ -108,8 +112,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return drop_repeated_lines(read_table(spark, folder, "documents"))
 
 
-# One row per document: the text without lines that repeat an earlier line of
-# 40 characters or more, or lie in two consecutive lines that do.
+# One row per document: the text without lines that have a letter or digit and
+# repeat an earlier line, or lie in two consecutive lines that repeat.
 DOCUMENTS_WITHOUT_REPEATED_LINES_SQL = r"""
 with split as (
   select doc_id, string_split(text, chr(10)) as lines from documents where text is not null
@@ -120,7 +124,7 @@ with split as (
   from every_line where trim(line) <> '' window w as (partition by doc_id order by pos)
 ), again as (
   select doc_id, pos, next_pos, next_line is not null and row_number() over (partition by line, next_line order by doc_id, pos) > 1 as pair,
-         length(line) >= 40 and row_number() over (partition by line order by doc_id, pos) > 1 as single
+         regexp_matches(line, '[\p{L}\p{N}]') and row_number() over (partition by line order by doc_id, pos) > 1 as single
   from solid
 ), gone as (
   select doc_id, pos from again where pair or single union select doc_id, next_pos from again where pair

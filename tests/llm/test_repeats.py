@@ -93,6 +93,14 @@ def test_against_sql(spark, sf_small, job, sql):
         assert Counter(map(tuple, job(spark.read.parquet(path)).select(columns).collect())) == Counter(result.fetchall())
 
 
+def test_short_lines_go_wherever_they_repeat(spark):
+    # Made-up pages: a short footer between different lines, and marks that repeat alone or with a neighbour.
+    rows = [(1, "one\nShare this\n}\n--\nend é"), (2, "two\nShare this\n\nthree\n}"), (3, "Share this\nfour\n7\n}\n--"), (4, "7\n}\nfive\né")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {
+        1: (rows[0][1], 0), 2: ("two\n\nthree\n}", 1), 3: ("four\n7", 3), 4: ("five\né", 2)}
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = spark.createDataFrame([], SCHEMA + ", lines_removed int, digest string")
     for job in (exact_duplicates, drop_repeated_lines, near_duplicate_groups, remove_repeated_bytes, remove_repeated_phrases):
