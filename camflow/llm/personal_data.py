@@ -75,7 +75,7 @@ def pattern_spans(text: str) -> list[Span]:
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 LONGEST_ENTITY = 14  # tokens
 AROUND = 6  # tokens read before and after a digit or at-sign
-LONGEST_REGION = 400  # tokens decided at once; longer stretches are cut where no entity can be
+SCORED_AT_ONCE = 400  # first tokens of the segments whose features are held at a time
 SECRET_NAMES = frozenset({"token", "key", "password", "passwd", "secret", "pwd", "apikey"})
 
 
@@ -118,10 +118,11 @@ class EntityModel:
     def __init__(self) -> None:
         self.weights = np.zeros((FEATURES, len(KINDS)))
 
-    def segments(self, text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``first, last`` and features of all candidate segments; each has a digit or an at-sign."""
+    def segments(self, text: str, tokens: list[tuple[int, int]], begins: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``first, last`` and features of the candidate segments that start in
+        the first ``begins`` tokens (default: all); each has a digit or an at-sign."""
         marked = np.cumsum([0] + [any("0" <= c <= "9" or c == "@" for c in text[a:b]) for a, b in tokens])
-        pairs = [(i, j) for i in range(len(tokens)) for j in range(i, min(len(tokens), i + LONGEST_ENTITY))
+        pairs = [(i, j) for i in range(len(tokens) if begins is None else begins) for j in range(i, min(len(tokens), i + LONGEST_ENTITY))
                  if marked[j + 1] > marked[i] and tokens[j][1] - tokens[i][0] <= 200]
         rows = [segment_features(text, tokens, i, j) for i, j in pairs]
         first, last = np.array(pairs, int).reshape(-1, 2).T
@@ -129,13 +130,16 @@ class EntityModel:
 
     def decode(self, text: str, tokens: list[tuple[int, int]]) -> list[Span]:
         """The best segmentation's entities."""
-        first, last, features = self.segments(text, tokens)
-        scores = features @ self.weights
-        kinds = scores.argmax(1) if len(scores) else np.zeros(0, int)
         ending: dict[int, list[tuple[int, float, int]]] = {}
-        for i, j, kind, row in zip(first.tolist(), last.tolist(), kinds.tolist(), scores):
-            if row[kind] > 0:
-                ending.setdefault(j, []).append((i, float(row[kind]), kind))
+        for start in range(0, len(tokens), SCORED_AT_ONCE):
+            # Segments may reach past the tokens they start in, so none is lost between two parts.
+            part = tokens[start:start + SCORED_AT_ONCE + LONGEST_ENTITY - 1]
+            first, last, features = self.segments(text, part, min(SCORED_AT_ONCE, len(part)))
+            scores = features @ self.weights
+            kinds = scores.argmax(1) if len(scores) else np.zeros(0, int)
+            for i, j, kind, row in zip(first.tolist(), last.tolist(), kinds.tolist(), scores):
+                if row[kind] > 0:
+                    ending.setdefault(start + j, []).append((start + i, float(row[kind]), kind))
         best, step = [0.0], []
         for j in range(len(tokens)):
             top, choice = best[j], None
@@ -206,7 +210,7 @@ SIGNS = re.compile(r"[0-9@]")
 
 
 def regions(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Tokens around digits and at-signs, in stretches that no entity crosses."""
+    """Tokens around digits and at-signs; a stretch ends where more than ``AROUND`` tokens have none."""
     at, end = SIGNS.search(text), 0
     while at:
         # Entities are at most LONGEST_ENTITY tokens; white-space-free text before the sign is bounded too.
@@ -217,7 +221,7 @@ def regions(text: str) -> Iterator[list[tuple[int, int]]]:
             quiet = 0 if SIGNS.search(token[0]) else quiet + 1
             tokens.append(token.span())
             end = token.end()
-            if quiet > AROUND and token.start() > at.start() or len(tokens) >= LONGEST_REGION:
+            if quiet > AROUND and token.start() > at.start():
                 break
         yield tokens
         at = SIGNS.search(text, max(end, at.end()))
@@ -225,16 +229,21 @@ def regions(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def added_spans(text: str, known: list[Span]) -> list[Span]:
     """Spans that the model finds outside the ``known`` ones."""
-    taken = sorted((a, b) for _, a, b in known)
-    starts, longest = [a for a, _ in taken], max((b - a for a, b in taken), default=0)
-    added = []
+    starts, ends, added = [], [], []
+    for _, a, b in sorted(known, key=lambda s: s[1]):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
     for tokens in regions(text):
-        if not tokens:
-            continue
-        near = taken[bisect_left(starts, tokens[0][0] - longest):bisect_left(starts, tokens[-1][1])]
-        free = [t for t in tokens if not any(a < t[1] and t[0] < b for a, b in near)]
-        if any(SIGNS.search(text, *t) for t in free):
-            added += [s for s in entity_model().decode(text, tokens) if not any(a < s[2] and s[1] < b for a, b in near)]
+        if any(free(*t) and SIGNS.search(text, *t) for t in tokens):
+            added += [s for s in entity_model().decode(text, tokens) if free(*s[1:])]
     return added
 
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from camflow.llm.decontamination import best_end, find_test_items
-from camflow.llm.personal_data import find_personal_data, pattern_spans
+from camflow.llm.personal_data import added_spans, find_personal_data, pattern_spans
 from camflow.llm.piece_encoding import decode_tokens, encode_texts
 from camflow.llm.quality import document_quality
 from camflow.llm.url_filters import PAGE_RULES_SQL, judge_urls, page_verdicts
@@ -27,6 +27,13 @@ def test_patterns_and_added_spans(spark):
     assert rows[2].spans == rows[3].spans == ""
 
 
+def test_numbers_anywhere_in_a_long_table():
+    # A made-up phone number; the letters in front shift its copies along the tokens.
+    for shift in range(6):
+        text = "x " * shift + "803-555-0142 or " * 150
+        assert [text[a:b] for _, a, b in added_spans(text, [])] == ["803-555-0142"] * 150
+
+
 def test_edit_distance_and_item_search(spark):
     rng = random.Random(4)
     for _ in range(300):
