@@ -20,8 +20,6 @@ from camflow.llm.tables import read_table
 from camflow.shipping import ship_package
 
 EDIT_RATE = 0.08
-# Shorter items occur by chance; they are searched without edits.
-MIN_EDITED_CHARS = 50
 # Characters of test items in one automaton; more items take further passes.
 BLOCK_CHARS = 4_000_000
 
@@ -64,7 +62,7 @@ class ItemFinder:
             text = folded(text)
             if not text:
                 continue
-            budget = int(len(text) * edit_rate) if len(text) >= MIN_EDITED_CHARS else 0
+            budget = int(len(text) * edit_rate)
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((len(self.items), start))

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from camflow.llm.decontamination import best_end, find_test_items
+from camflow.llm.decontamination import ItemFinder, best_end, find_test_items
 from camflow.llm.personal_data import added_spans, find_personal_data, pattern_spans
 from camflow.llm.piece_encoding import decode_tokens, encode_texts
 from camflow.llm.quality import document_quality
@@ -52,6 +52,12 @@ def test_edit_distance_and_item_search(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_short_items_are_found_with_edits():
+    finder = ItemFinder([(1, "who painted the blue horses?"), (2, "seven rivers")], 0.08)
+    # Misspelt on purpose: items of 28 and 12 characters, which allow two edits and none.
+    assert list(finder.find("quiz: who paintd the blue horses? seven rivets")) == [(1, 5, 33, 1)]
+
+
 def test_encoding_round_trip(spark, sf_small):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "  a\n\n▁b\t𐍈 "), (4, "x" * 5000)], "doc_id long, text string")
