@@ -21,9 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from camflow.llm.tables import read_table
 from camflow.llm.text_arrays import flat_texts, list_array, running_hash, sliced, span_hashes
@@ -61,6 +63,10 @@ class Vocabulary:
             self.bytes_of[i] = piece.replace(MARK, " ").encode()
         for byte, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([byte])
+        # The same bytes in one row, for decoding many ids at once.
+        self.joined = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.lengths = np.array([len(b) for b in self.bytes_of], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def segment_sorted(self, words: list[str]) -> Iterator[list[int]]:
         """Piece ids of each word; ``words`` are sorted, neighbours share their prefixes' scores."""
@@ -135,10 +141,23 @@ class Encoder:
         return list_array(ids, ends_out[np.searchsorted(starts, offsets)])
 
 
-def decoded(vocabulary: Vocabulary, column: pa.ListArray) -> list[str]:
+def decoded(vocabulary: Vocabulary, column: pa.ListArray) -> pa.Array:
     """Texts of piece id lists (null: empty)."""
-    pieces = vocabulary.bytes_of
-    return [b"".join([pieces[i] for i in ids or ()])[1:].decode("utf-8", "replace") for ids in column.to_pylist()]
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    counts = pc.fill_null(column.value_lengths(), 0).to_numpy(zero_copy_only=False)
+    lengths = vocabulary.lengths[ids]
+    ends = np.append(0, np.cumsum(lengths))
+    data = vocabulary.joined[np.repeat(vocabulary.starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+    # Every text begins with the space that marks its first word.
+    offsets = ends[np.append(0, np.cumsum(counts))]
+    filled = np.diff(offsets) > 0
+    data = np.delete(data, offsets[:-1][filled])
+    offsets = offsets - np.append(0, np.cumsum(filled))
+    texts = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # ids that did not come from a text
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 _encoders: dict[str, Encoder] = {}
@@ -184,9 +203,9 @@ def decode_tokens(encoded: DataFrame, model_file: str, ids_col: str = "token_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                texts = pa.array(decoded(_encoder(name).vocabulary, part[ids_col]), pa.string())
+            for start in range(0, len(batch), 64):
+                part = batch.slice(start, 64)
+                texts = decoded(_encoder(name).vocabulary, part[ids_col])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
@@ -194,9 +213,12 @@ def decode_tokens(encoded: DataFrame, model_file: str, ids_col: str = "token_ids
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Piece ids of every whole text of ``documents``: ``doc_id, token_ids, n_tokens``.
+    """Piece ids of every whole text of ``documents``: ``doc_id, token_ids, n_tokens, restored``.
 
+    The ids are decoded again; ``restored`` tells whether they gave back the text exactly.
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model_file).drop("text")
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model_file)
+    return decode_tokens(encoded, model_file).select(
+        "doc_id", "token_ids", "n_tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

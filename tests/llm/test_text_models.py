@@ -7,11 +7,12 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from camflow.llm.decontamination import ItemFinder, best_end, find_test_items
 from camflow.llm.personal_data import added_spans, find_personal_data, pattern_spans
-from camflow.llm.piece_encoding import decode_tokens, encode_texts
+from camflow.llm.piece_encoding import Vocabulary, decode_tokens, decoded, encode_texts, encoded_documents
 from camflow.llm.quality import document_quality
 from camflow.llm.url_filters import PAGE_RULES_SQL, judge_urls, page_verdicts
 
@@ -65,6 +66,15 @@ def test_encoding_round_trip(spark, sf_small):
     back = decode_tokens(encode_texts(docs, model), model)
     assert back.where(F.coalesce("text", F.lit("")) != F.col("decoded")).count() == 0
     assert back.count() == docs.count()
+    # Made-up ids: half a letter, none, and null.
+    half = Vocabulary(model).byte_ids[0xC3]
+    space = Vocabulary(model).byte_ids[0x20]
+    assert decoded(Vocabulary(model), pa.array([[space, half], [], None], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "", ""]
+
+
+def test_encoded_documents_tell_whether_they_decode_to_the_text(spark, sf_small):
+    counts = encoded_documents(spark, sf_small).groupBy("restored").count().collect()
+    assert [(r.restored, r["count"]) for r in counts] == [(True, spark.read.parquet(f"{sf_small}/documents.parquet").count())]
 
 
 def test_quality_on_held_out_documents(spark, data_root):
