@@ -25,8 +25,8 @@ from camflow.shipping import ship_package
 WINDOW, STEP = 8, 4  # bytes read by a filter, and between its positions
 HALF = 32  # positions in half a chunk
 FILTERS = 16
-# Training sample: labelled documents per class, and characters read of each.
-SAMPLE_PER_CLASS, SAMPLE_CHARS = 800, 8_000
+SAMPLE_PER_CLASS = 800  # labelled documents to train on
+PART_BYTES = 500_000  # text whose filter inputs are held at a time
 EPOCHS, BATCH, RATE = 12, 50, 0.03
 KEEP_SCORE = 0.3
 
@@ -132,24 +132,29 @@ def train(texts: list[str], good: np.ndarray, importance: np.ndarray, seed: int
     for epoch in range(EPOCHS):
         order = rng.permutation(len(texts))
         for rows in np.array_split(order, max(1, len(order) // BATCH)):
-            w = windows(pa.array([texts[i] for i in rows], pa.string()))
-            responses = net.respond(w)
-            means, counts = chunk_means(responses, w)
-            top, where = strongest_chunks(means, w)
-            error = 1 / (1 + np.exp(-np.clip(top @ net.weights + params[3][0], -30, 30))) - good[rows]
-            error = (error * importance[rows] / importance[rows].sum()).astype(np.float32)
-            # The gradient flows to the strongest chunk of each text and filter, into both its halves.
-            to_top = error[:, None] * net.weights
-            chunk_size = counts[where]
-            halves = np.zeros((len(counts) + 1, FILTERS), np.float32)
-            columns = np.broadcast_to(np.arange(FILTERS), where.shape)
-            np.add.at(halves, (where, columns), to_top / chunk_size)
-            ends = np.append(w.first[1:], len(counts))[:, None]
-            inside = where + 1 < ends
-            np.add.at(halves, (np.where(inside, where + 1, len(counts)), columns), to_top / chunk_size)
-            at_position = np.repeat(halves[:-1], HALF, 0) * (responses > 0)
-            gradients = [w.inputs.T @ at_position + 1e-4 * net.filters, at_position.sum(0), top.T @ error + 1e-4 * net.weights,
-                         error.sum(keepdims=True)]
+            gradients = [1e-4 * net.filters, np.zeros_like(net.offsets), 1e-4 * net.weights, np.zeros(1, np.float32)]
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array([texts[i] for i in rows], pa.string()), pa.array(good[rows]), pa.array(importance[rows] / importance[rows].sum())],
+                ["text", "good", "importance"])
+            for part in sliced(batch, most=PART_BYTES):
+                w = windows(part["text"])
+                responses = net.respond(w)
+                means, counts = chunk_means(responses, w)
+                top, where = strongest_chunks(means, w)
+                error = 1 / (1 + np.exp(-np.clip(top @ net.weights + params[3][0], -30, 30))) - part["good"].to_numpy()
+                error = (error * part["importance"].to_numpy()).astype(np.float32)
+                # The gradient flows to the strongest chunk of each text and filter, into both its halves.
+                to_top = error[:, None] * net.weights
+                chunk_size = counts[where]
+                halves = np.zeros((len(counts) + 1, FILTERS), np.float32)
+                columns = np.broadcast_to(np.arange(FILTERS), where.shape)
+                np.add.at(halves, (where, columns), to_top / chunk_size)
+                ends = np.append(w.first[1:], len(counts))[:, None]
+                inside = where + 1 < ends
+                np.add.at(halves, (np.where(inside, where + 1, len(counts)), columns), to_top / chunk_size)
+                at_position = np.repeat(halves[:-1], HALF, 0) * (responses > 0)
+                for total, more in zip(gradients, (w.inputs.T @ at_position, at_position.sum(0), top.T @ error, error.sum(keepdims=True))):
+                    total += more
             step += 1
             rate = RATE * (1 - epoch / EPOCHS)
             for p, g, (m, v) in zip(params, gradients, moments):
@@ -182,7 +187,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityNet:
         return train([], np.zeros(0), np.zeros(0))
     rows = sorted(
         docs.join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "quality", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text"))
+        .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
         .limit(4 * SAMPLE_PER_CLASS).collect())
     good = np.array([r["quality"] for r in rows], np.float32)
     share = {q: sizes[q] / max(1, int((good == q).sum())) for q in sizes}
@@ -196,7 +201,7 @@ def score_quality(docs: DataFrame, net: QualityNet) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in sliced(batch, most=500_000):
+            for part in sliced(batch, most=PART_BYTES):
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(net.score(part["text"]), pa.float64())], [*part.schema.names, "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from camflow.llm.decontamination import ItemFinder, best_end, find_test_items
 from camflow.llm.personal_data import added_spans, find_personal_data, pattern_spans
 from camflow.llm.piece_encoding import Vocabulary, decode_tokens, decoded, encode_texts, encoded_documents
-from camflow.llm.quality import document_quality
+from camflow.llm.quality import document_quality, fit_quality, score_quality
 from camflow.llm.url_filters import PAGE_RULES_SQL, judge_urls, page_verdicts
 
 
@@ -85,6 +85,19 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert good > 0.97 and bad < 0.1
 
 
+def test_quality_learns_from_the_ends_of_long_documents(spark):
+    # Made-up documents: 9,000 clean characters, then more of them or junk.
+    rng = random.Random(6)
+    rows = []
+    for doc in range(400):
+        clean = " ".join(rng.choices("the river runs past old houses and quiet gardens".split(), k=2000))
+        rows.append((doc, clean[:9000] + (clean[9000:9600] if doc % 2 else "#$%& {}<> " * 60), doc % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = score_quality(docs, fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))).collect()
+    good, bad = (np.mean([r.score for r in scored if r.quality == q]) for q in (1, 0))
+    assert good > 0.8 and bad < 0.2
+
+
 def test_address_rules(spark, sf_small):
     with duckdb.connect() as db:
         db.execute(f"create view pages as select * from read_parquet('{sf_small}/pages.parquet')")
