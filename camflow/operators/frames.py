@@ -28,12 +28,14 @@ def named_frames(messages: DataFrame, root: str = DEFAULT_ROOT, prefix: str = DE
     stay repeated and get the same name.
     """
     cols = ["message_id", "camera_id", "event_timestamp", "n_bytes"] + (["payload"] if keep_payload else [])
+    return name_frames(with_event_time(messages).where(F.col("event_timestamp").isNotNull()).select(*cols), root, prefix)
+
+
+def name_frames(frames: DataFrame, root: str = DEFAULT_ROOT, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Add ``event_date``, ``blob_name`` and ``frame_path`` to frames with id, event time and size."""
     blob = frame_blob_name(F.col("message_id"), F.col("event_timestamp"), F.col("n_bytes"), prefix)
     return (
-        with_event_time(messages)
-        .where(F.col("event_timestamp").isNotNull())
-        .select(*cols)
-        .withColumn("event_date", F.to_date("event_timestamp"))
+        frames.withColumn("event_date", F.to_date("event_timestamp"))
         .withColumn("blob_name", blob)
         .withColumn("frame_path", frame_path(F.col("blob_name"), root))
     )
@@ -42,7 +44,7 @@ def named_frames(messages: DataFrame, root: str = DEFAULT_ROOT, prefix: str = DE
 def attach_recorded_labels(frames: DataFrame, summary: DataFrame,
                            targets: Sequence[str] = DEFAULT_TARGETS,
                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Join frames to their chosen response; add labels, flag and error.
+    """Join frames to their chosen response; add labels, flag, error and the calls they come from.
 
     ``summary`` is the output of ``latest_label_response``. Frames without a
     chosen call keep NULL labels and flag and get the latest failure message,
@@ -54,6 +56,9 @@ def attach_recorded_labels(frames: DataFrame, summary: DataFrame,
         "label_annotations",
         F.col("n_failed").alias("__n_failed"),
         F.col("last_error_message").alias("__last_error"),
+        F.col("chosen_requested_at").alias("labeled_at"),
+        F.col("last_failed_at").alias("failed_at"),
+        F.col("last_failed_request_id").alias("failed_request_id"),
     )
     joined = frames.join(s, "message_id", "left")
     error = F.when(F.col("__chosen").isNull(),
@@ -62,7 +67,8 @@ def attach_recorded_labels(frames: DataFrame, summary: DataFrame,
         joined.withColumn("is_car", target_flag(F.col("label_annotations"), targets, threshold))
         .withColumn("labels", labels_json(F.col("label_annotations")))
         .withColumn("label_error", error)
-        .drop("__chosen", "__n_failed", "__last_error")
+        .withColumnRenamed("__chosen", "label_request_id")
+        .drop("__n_failed", "__last_error")
     )
 
 

@@ -23,13 +23,14 @@ def latest_label_response(responses: DataFrame) -> DataFrame:
     """One row per message id in the responses.
 
     Columns: ``message_id, chosen_request_id, chosen_requested_at, n_calls,
-    n_failed, last_error_code, last_error_message, label_annotations``.
+    n_failed, last_error_code, last_error_message, label_annotations,
+    last_failed_at, last_failed_request_id``.
     """
     order = F.struct(F.col("requested_at"), F.col("request_id"))
     ok = succeeded()
     failed = F.col("error").isNotNull()
     chosen = F.max_by(F.struct("request_id", "requested_at", "label_annotations"), F.when(ok, order))
-    last_failure = F.max_by(F.col("error"), F.when(failed, order))
+    last_failure = F.max_by(F.struct("error", "requested_at", "request_id"), F.when(failed, order))
     return (
         responses.groupBy("message_id")
         .agg(
@@ -44,9 +45,11 @@ def latest_label_response(responses: DataFrame) -> DataFrame:
             F.col("chosen.requested_at").alias("chosen_requested_at"),
             "n_calls",
             "n_failed",
-            F.col("last_error.code").alias("last_error_code"),
-            F.col("last_error.message").alias("last_error_message"),
+            F.col("last_error.error.code").alias("last_error_code"),
+            F.col("last_error.error.message").alias("last_error_message"),
             F.col("chosen.label_annotations").alias("label_annotations"),
+            F.col("last_error.requested_at").alias("last_failed_at"),
+            F.col("last_error.request_id").alias("last_failed_request_id"),
         )
     )
 

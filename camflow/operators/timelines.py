@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camflow.functions.labels import DEFAULT_TARGETS, max_target_score
-from camflow.functions.times import seconds_between
+from camflow.functions.times import hour_start, seconds_between
 
 # Bucket length: a hot camera's bucket is what one task sorts. Ten minutes
 # keeps that bounded while the per-bucket summary stays small
@@ -120,23 +120,29 @@ def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     the seconds since the camera's first frame, NULL while no time has
     passed. ``caption`` is ``FPS: `` and the rate with exactly six decimals.
     """
-    order = ["event_timestamp", "message_id"]
     f = _bucketed(frames.select("message_id", KEY, "event_timestamp"), "event_timestamp", bucket_seconds)
-    local = f.withColumn("__pos", F.row_number().over(Window.partitionBy(KEY, "bucket").orderBy(*order)))
-    per_bucket = (
-        f.groupBy(KEY, "bucket")
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("event_timestamp").alias("__first"))
-        .select(
-            KEY,
-            "bucket",
-            F.coalesce(
-                F.sum("__n").over(
-                    Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ).alias("__before"),
-            F.min("__first").over(Window.partitionBy(KEY)).alias("__camera_first"),
-        )
+    return rates_in_buckets(f, bucket_totals(f))
+
+
+def bucket_totals(frames: DataFrame) -> DataFrame:
+    """Frames and first event time per camera and bucket: ``n_frames, first_event``."""
+    return frames.groupBy(KEY, "bucket").agg(F.count(F.lit(1)).alias("n_frames"), F.min("event_timestamp").alias("first_event"))
+
+
+def rates_in_buckets(frames: DataFrame, totals: DataFrame) -> DataFrame:
+    """Running rates of distinct ``frames`` (with their ``bucket``).
+
+    ``totals`` has a row for every bucket of the cameras, also those whose frames
+    are not asked for: the frames of a bucket and these totals are all it takes.
+    """
+    order = ["event_timestamp", "message_id"]
+    local = frames.withColumn("__pos", F.row_number().over(Window.partitionBy(KEY, "bucket").orderBy(*order)))
+    earlier = Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = totals.select(
+        KEY,
+        "bucket",
+        F.coalesce(F.sum("n_frames").over(earlier), F.lit(0)).alias("__before"),
+        F.min("first_event").over(Window.partitionBy(KEY)).alias("__camera_first"),
     )
     joined = join_on_keys(local, per_bucket, [KEY, "bucket"])
     elapsed = seconds_between(F.col("__camera_first"), F.col("event_timestamp"))
@@ -151,6 +157,19 @@ def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     ).withColumn("caption", rate_caption(F.col("rate")))
 
 
+def camera_hourly_frame_rate(frames: DataFrame) -> DataFrame:
+    """Frames per second of each camera and UTC hour, from the hour's first to its last frame.
+
+    ``frames``: distinct frames. Columns: ``camera_id, hour_start, n_frames,
+    first_event, last_event, rate``; the rate is NULL while no time has passed.
+    Silent hours have no row.
+    """
+    hours = frames.groupBy(KEY, hour_start(F.col("event_timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_frames"), F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event"))
+    elapsed = seconds_between(F.col("first_event"), F.col("last_event"))
+    return hours.withColumn("rate", F.when(elapsed != 0, F.col("n_frames") / elapsed))
+
+
 def rate_caption(rate: Column) -> Column:
     """``FPS: `` followed by the rate rounded to exactly six decimals."""
     return F.when(rate.isNotNull(), F.concat(F.lit("FPS: "), rate.cast("decimal(38,6)").cast("string")))

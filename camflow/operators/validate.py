@@ -66,8 +66,8 @@ def valid_frames(messages: DataFrame, with_bytes: bool = False) -> DataFrame:
     return rows.repartition("message_id").distinct()
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Rows without a valid event time, with the raw attribute and the reason."""
+def rejected_messages(messages: DataFrame, with_payload: bool = False) -> DataFrame:
+    """Rows without a valid event time, with the raw attribute and the reason (bytes on request)."""
     return (
         with_event_time(messages)
         .where(F.col("reject_reason").isNotNull())
@@ -78,5 +78,6 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
             "n_bytes",
             F.element_at(F.col("attributes"), F.lit("event_timestamp")).alias("event_timestamp_text"),
             "reject_reason",
+            *(["payload"] if with_payload else []),
         )
     )

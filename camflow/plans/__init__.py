@@ -2,6 +2,7 @@
 
 from camflow.plans.jobs import (
     annotate_frames_stub,
+    apply_label_responses_stream,
     archive_inventory,
     archive_name_audit,
     backfill_legacy_records,
@@ -12,9 +13,12 @@ from camflow.plans.jobs import (
     frames_table_time_window,
     ingest_frames_batch,
     ingest_frames_stream,
+    label_frames_stream,
     legacy_flag_audit,
+    pack_archive,
     publish_archive_to_log,
     reconcile_archive_and_records,
+    reingest_rejected_frames,
     reprocess_archive,
     running_frame_rate_stream,
     stream_ingest_health,
@@ -26,6 +30,7 @@ from camflow.plans.reports import (
     approx_distinct_frames_per_camera,
     arrival_lateness_report,
     camera_daily_summary,
+    camera_hourly_frame_rate,
     camera_outages,
     camera_status,
     capture_sessions,
@@ -57,6 +62,7 @@ from camflow.plans.reports import (
     threshold_sweep,
     top_cameras_by_detections,
     unknown_camera_ids,
+    unusual_traffic_hours,
     validate_messages,
 )
 from camflow.plans.steps import (

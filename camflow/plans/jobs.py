@@ -15,27 +15,30 @@ from pyspark.sql import functions as F
 from camflow.functions.labels import labels_json
 from camflow.functions.times import wire_time
 from camflow.operators import archive as archive_ops
-from camflow.operators.annotate import annotate_frames, stand_in_labeler
+from camflow.operators.annotate import annotate_frames, stand_in_labeler, whole_images_only
 from camflow.operators.frames import frame_records
-from camflow.operators.ingest import IngestSettings, IngestTargets, ingest_batch
+from camflow.operators.ingest import IngestSettings, IngestTargets, ingest_batch, reingest_rejects
 from camflow.operators.legacy import backfill_legacy_records as convert_legacy
 from camflow.operators.legacy import legacy_flag_audit as audit_legacy
 from camflow.operators.log_quality import dedupe_redeliveries as dedupe
 from camflow.operators.merge import update_rows_by_key, upsert_by_key
 from camflow.operators.redeliveries import first_deliveries
+from camflow.operators.rewrites import read_live
 from camflow.operators.validate import with_event_time
 from camflow.plans.common import Tables
 from camflow.plans.reports import unlabeled_frames_list
 from camflow.schemas import RECORD_COLUMNS
 from camflow.sinks.tables import append_messages, append_partitioned
-from camflow.sources.tables import messages_location, read_frames_window
+from camflow.sources.tables import messages_location, read_frames_window, stream_location
 from camflow.streaming.jobs import (
+    read_running_frame_rate,
     start_detection_counts_stream,
     start_frame_rate_stream,
     start_ingest_health_stream,
     start_ingest_stream,
     start_running_frame_rate_stream,
 )
+from camflow.streaming.labeling import start_label_stream, start_response_stream
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +67,43 @@ def ingest_frames_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out.table_dir).select(*RECORD_COLUMNS)
 
 
+def label_frames_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and label every frame of the log inside one stream, with the stand-in labeler."""
+    base = Tables(spark, tables_dir).out("label_frames_stream")
+    out = IngestTargets(f"{base}/frames", f"{base}/archive", f"{base}/rejects")
+    start_label_stream(spark, messages_location(tables_dir), whole_images_only(stand_in_labeler), out,
+                       f"{base}/checkpoint").awaitTermination()
+    return read_live(spark, out.table_dir).select(*RECORD_COLUMNS)
+
+
+def apply_label_responses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all frames without labels, then fill these in from the stream of responses."""
+    t = Tables(spark, tables_dir)
+    base = t.out("apply_label_responses_stream")
+    out = IngestTargets(f"{base}/frames", f"{base}/archive", f"{base}/rejects")
+    ingest_batch(t.messages(), t.responses().where(F.lit(False)), out)
+    start_response_stream(spark, stream_location(tables_dir, "label_responses"), out.table_dir, f"{base}/checkpoint").awaitTermination()
+    return read_live(spark, out.table_dir).select(*RECORD_COLUMNS)
+
+
+def reingest_rejected_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the log, then its rejects dated by publish time; returns the rows won back."""
+    t = Tables(spark, tables_dir)
+    base = t.out("reingest_rejected_frames")
+    out = IngestTargets(f"{base}/frames", f"{base}/archive", f"{base}/rejects")
+    ingest_batch(t.messages(), t.responses(), out)
+    reingest_rejects(spark, t.responses(), out)
+    return read_live(spark, out.table_dir).where("reject_reason is not null").select(*RECORD_COLUMNS, "reject_reason")
+
+
+def pack_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the archive's whole, distinct frames into a dated table; the rest goes to a quarantine."""
+    t = Tables(spark, tables_dir)
+    base = t.out("pack_archive")
+    archive_ops.pack_archive(t.archive(), f"{base}/packed", f"{base}/quarantine", f"{base}/copies")
+    return spark.read.parquet(f"{base}/packed").select("path", "event_timestamp", "event_date", "n_copies", "n_bytes", "content")
+
+
 def frames_table_time_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored frames of one camera in one event-time range.
 
@@ -279,4 +319,4 @@ def running_frame_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     sink = f"{base}/rates"
     q = start_running_frame_rate_stream(spark, messages_location(tables_dir), sink, f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return read_running_frame_rate(spark, sink)

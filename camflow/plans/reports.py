@@ -37,8 +37,8 @@ def message_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_label_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labeling call that counts for each message, with call counts."""
-    return choose_responses(Tables(spark, tables_dir).responses()).drop("last_error_message",
-                                                                       "chosen_requested_at")
+    return choose_responses(Tables(spark, tables_dir).responses()).drop("last_error_message", "chosen_requested_at",
+                                                                       "last_failed_at", "last_failed_request_id")
 
 
 def unlabeled_frames_list(t: Tables) -> DataFrame:
@@ -86,6 +86,11 @@ def running_frame_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.running_frame_rate(Tables(spark, tables_dir).valid_rows())
 
 
+def camera_hourly_frame_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames per second of each camera and hour."""
+    return timelines.camera_hourly_frame_rate(Tables(spark, tables_dir).frames())
+
+
 def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera, frames published after a frame taken later than them."""
     return timelines.out_of_order_arrivals(Tables(spark, tables_dir).valid_rows())
@@ -175,6 +180,11 @@ def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detections.hourly_traffic_profile(Tables(spark, tables_dir).labeled())
 
 
+def unusual_traffic_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more or fewer flagged frames than usual at that time of day."""
+    return detections.unusual_traffic_hours(Tables(spark, tables_dir).labeled())
+
+
 def top_cameras_by_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three cameras with the most flagged frames per day."""
     return detections.top_cameras_by_detections(Tables(spark, tables_dir).labeled(), 3)

@@ -106,3 +106,12 @@ RECORD_COLUMNS = [
     "labels",
     "label_error",
 ]
+
+# What the frames table also keeps of each row: the labeling call that its
+# labels come from, the latest failed one, and why the row was first rejected.
+CALL_COLUMNS = ["labeled_at", "label_request_id", "failed_at", "failed_request_id"]
+FRAMES_TABLE = (
+    "message_id string, camera_id string, event_timestamp timestamp, frame_path string, n_bytes bigint, "
+    "is_car boolean, labels string, label_error string, labeled_at timestamp, label_request_id bigint, "
+    "failed_at timestamp, failed_request_id bigint, reject_reason string, event_date date, batch_key string"
+)

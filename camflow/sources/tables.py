@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from camflow import schemas
 from camflow.functions.names import DEFAULT_ROOT
@@ -83,28 +84,38 @@ def read_archive_files(spark: SparkSession, archive_dir: str, glob: str = "*.jpg
 DEFAULT_FILES_PER_TRIGGER = 500
 
 
-def messages_location(tables_dir: str) -> str:
-    """Where to stream the message log of a tables folder from.
+def stream_location(tables_dir: str, name: str) -> str:
+    """Where to stream a table of a tables folder from.
 
-    The log is one file or a folder of part files. A stream can read a single
+    A table is one file or a folder of part files. A stream can read a single
     file only through a pattern, and a pattern finds a folder as well.
     """
-    return f"{tables_dir}/frame_messages.parque[t]"
+    return f"{tables_dir}/{name}.parque[t]"
 
 
-def stream_messages(spark: SparkSession, log_dir: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the message log folder as a stream with the declared schema.
+def messages_location(tables_dir: str) -> str:
+    """Where to stream the message log of a tables folder from."""
+    return stream_location(tables_dir, "frame_messages")
+
+
+def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of Parquet files as a stream; new files become new micro-batches.
 
     ``file_glob`` restricts the files picked up (``pathGlobFilter``);
-    ``max_files_per_trigger`` bounds each micro-batch, so a long log is worked
+    ``max_files_per_trigger`` bounds each micro-batch, so a long backlog is worked
     off in several.
     """
-    reader = spark.readStream.schema(schemas.FRAME_MESSAGES)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
-    return reader.parquet(log_dir)
+    return reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)).parquet(folder)
+
+
+def stream_messages(spark: SparkSession, log_dir: str, file_glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the message log folder as a stream with the declared schema."""
+    return stream_files(spark, log_dir, schemas.FRAME_MESSAGES, file_glob, max_files_per_trigger)
 
 
 def read_frames_window(spark: SparkSession, table_dir: str, camera_id: str, start: str, end: str) -> DataFrame:

@@ -3,19 +3,24 @@
 from camflow.streaming.jobs import (
     checkpoint_query_id,
     detection_counts_windowed_stream,
+    read_running_frame_rate,
     start_detection_counts_stream,
     start_frame_rate_stream,
     start_ingest_health_stream,
     start_ingest_stream,
     start_running_frame_rate_stream,
 )
+from camflow.streaming.labeling import start_label_stream, start_response_stream
 
 __all__ = [
     "checkpoint_query_id",
     "detection_counts_windowed_stream",
+    "read_running_frame_rate",
     "start_detection_counts_stream",
     "start_frame_rate_stream",
     "start_ingest_health_stream",
     "start_ingest_stream",
+    "start_label_stream",
+    "start_response_stream",
     "start_running_frame_rate_stream",
 ]
