@@ -23,7 +23,7 @@ def folder_tables(spark, sf_small, tmp_path_factory) -> str:
     (plans.ingest_frames_stream, ["message_id", "frame_path", "is_car"]),
     (plans.camera_frame_rate_stream, ["camera_id", "n_frames", "first_event"]),
     (plans.stream_ingest_health, ["camera_id", "publish_hour", "n_rows", "n_late"]),
-    (plans.running_frame_rate_stream, ["message_id", "camera_id"]),
+    (plans.running_frame_rate_stream, ["message_id", "camera_id", "frames_so_far", "rate"]),
 ])
 def test_same_rows_from_a_folder(spark, sf_small, folder_tables, job, columns):
     from_file, from_folder = (sorted(map(repr, job(spark, d).select(columns).collect())) for d in (sf_small, folder_tables))
