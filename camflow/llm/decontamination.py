@@ -83,15 +83,16 @@ class ItemFinder:
                 places.setdefault(item, set()).add(last + 1 - length - start)
         for item, starts in sorted(places.items()):
             item_id, wanted, budget = self.items[item]
-            checked = found_to = -1
+            # An item whose first letters are missing begins before the text.
+            checked = found_to = -2 * len(wanted)
             for start in sorted(starts):
                 # One check covers all begins within the budget's reach; repeats of an item count apart.
-                if checked >= 0 and start <= checked + budget or start < found_to:
+                if start <= checked + budget or start < found_to:
                     continue
                 checked = start
                 low = max(0, start - budget)
                 part = text[low:start + len(wanted) + 2 * budget]
-                edits, end = (0, len(wanted) + start - low) if text.startswith(wanted, max(start, 0)) else best_end(wanted, part)
+                edits, end = (0, len(wanted) + start - low) if start >= 0 and text.startswith(wanted, start) else best_end(wanted, part)
                 if edits <= budget:
                     found_to = low + end
                     yield item_id, max(0, found_to - len(wanted)), found_to, edits

@@ -227,8 +227,8 @@ def regions(text: str) -> Iterator[list[tuple[int, int]]]:
         at = SIGNS.search(text, max(end, at.end()))
 
 
-def added_spans(text: str, known: list[Span]) -> list[Span]:
-    """Spans that the model finds outside the ``known`` ones."""
+def added_spans(text: str, known: list[Span], model: EntityModel) -> list[Span]:
+    """Spans that the ``model`` finds outside the ``known`` ones."""
     starts, ends, added = [], [], []
     for _, a, b in sorted(known, key=lambda s: s[1]):
         if ends and a <= ends[-1]:
@@ -243,7 +243,7 @@ def added_spans(text: str, known: list[Span]) -> list[Span]:
 
     for tokens in regions(text):
         if any(free(*t) and SIGNS.search(text, *t) for t in tokens):
-            added += [s for s in entity_model().decode(text, tokens) if free(*s[1:])]
+            added += [s for s in model.decode(text, tokens) if free(*s[1:])]
     return added
 
 
@@ -261,12 +261,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     characters from 0, ends exclusive. Null texts count as empty.
     """
     ship_package()
+    # Trained here and sent along: workers need not have this package.
+    model = entity_model()
 
     def row(text: str) -> tuple:
         if not SIGNS.search(text):
             return 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0
         base = pattern_spans(text)
-        more = added_spans(text, base)
+        more = added_spans(text, base, model)
         counts = [sum(s[0] == kind for s in base) for kind in PATTERN_KINDS]
         return *counts, hashlib.sha256(joined(base).encode()).hexdigest(), joined(base + more), len(more)
 

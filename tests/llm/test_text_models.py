@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from camflow.llm.decontamination import ItemFinder, best_end, find_test_items
-from camflow.llm.personal_data import added_spans, find_personal_data, pattern_spans
+from camflow.llm.personal_data import added_spans, entity_model, find_personal_data, pattern_spans
 from camflow.llm.piece_encoding import Vocabulary, decode_tokens, decoded, encode_texts, encoded_documents
 from camflow.llm.quality import document_quality, fit_quality, score_quality
 from camflow.llm.url_filters import PAGE_RULES_SQL, judge_urls, page_verdicts
@@ -32,7 +32,7 @@ def test_numbers_anywhere_in_a_long_table():
     # A made-up phone number; the letters in front shift its copies along the tokens.
     for shift in range(6):
         text = "x " * shift + "803-555-0142 or " * 150
-        assert [text[a:b] for _, a, b in added_spans(text, [])] == ["803-555-0142"] * 150
+        assert [text[a:b] for _, a, b in added_spans(text, [], entity_model())] == ["803-555-0142"] * 150
 
 
 def test_edit_distance_and_item_search(spark):
