@@ -185,13 +185,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityNet:
         picked = some if picked is None else picked.unionAll(some)
     if picked is None:
         return train([], np.zeros(0), np.zeros(0))
-    rows = sorted(
-        docs.join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
-        .limit(4 * SAMPLE_PER_CLASS).collect())
-    good = np.array([r["quality"] for r in rows], np.float32)
-    share = {q: sizes[q] / max(1, int((good == q).sum())) for q in sizes}
-    return train([r["text"] for r in rows], good, np.array([share[int(q)] for q in good], np.float32))
+    sample = (
+        docs.join(F.broadcast(picked), "doc_id").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(4 * SAMPLE_PER_CLASS)
+    )
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["doc_id"], row["quality"], row["text"]) for batch in batches for row in batch.to_pylist())
+        good = np.array([quality for _, quality, _ in rows], np.float32)
+        share = {q: n / max(1, int((good == q).sum())) for q, n in sizes.items()}
+        net = train([text for _, _, text in rows], good, np.array([share[int(q)] for q in good], np.float32))
+        yield pa.RecordBatch.from_pylist([{"filters": net.filters.tobytes(), "offsets": net.offsets.tobytes(),
+                                           "weights": net.weights.tobytes(), "bias": net.bias}])
+
+    # One task holds the sample and trains; only the weights come to the driver.
+    ship_package()
+    fitted = sample.mapInArrow(fit, "filters binary, offsets binary, weights binary, bias double").collect()
+    if not fitted:
+        return train([], np.zeros(0), np.zeros(0))
+    filters, offsets, weights = (np.frombuffer(bytes(fitted[0][c]), np.float32).copy() for c in ("filters", "offsets", "weights"))
+    return QualityNet(filters.reshape(-1, FILTERS), offsets, weights, fitted[0]["bias"])
 
 
 def score_quality(docs: DataFrame, net: QualityNet) -> DataFrame:
