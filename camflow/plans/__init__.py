@@ -34,12 +34,14 @@ from camflow.plans.reports import (
     camera_outages,
     camera_status,
     capture_sessions,
+    count_passing_vehicles,
     detection_counts,
     detection_counts_by_site,
     detection_counts_daily_rollup,
     detection_counts_hourly,
     detection_episodes,
     detection_history_union,
+    drop_repeated_pictures,
     frame_classify,
     hourly_traffic_profile,
     label_cooccurrence,
@@ -51,6 +53,7 @@ from camflow.plans.reports import (
     late_data_count_corrections,
     latest_label_response,
     lateness_quantiles,
+    learn_image_labeler,
     message_rejects_report,
     out_of_order_arrivals,
     payload_anomalies,

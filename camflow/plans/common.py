@@ -34,6 +34,9 @@ class Tables:
     def cameras(self) -> DataFrame:
         return sources.read_cameras(self.spark, self.dir)
 
+    def images(self) -> DataFrame:
+        return sources.read_camera_images(self.spark, self.dir)
+
     def frames(self, with_bytes: bool = False) -> DataFrame:
         """Distinct message ids with a valid event time (sizes on request)."""
         return valid_frames(self.messages(), with_bytes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from camflow.functions.labels import DEFAULT_TARGETS
 from camflow.functions.names import frame_blob_name, frame_path
-from camflow.operators import detections, label_stats, log_quality, timelines
+from camflow.operators import detections, images, label_stats, log_quality, timelines
 from camflow.operators.frames import attach_recorded_labels
 from camflow.operators.legacy import backfill_legacy_records
 from camflow.operators import responses as responses_ops
@@ -238,3 +238,18 @@ def labeling_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from publishing a frame to its counted labeling call, per camera and day."""
     t = Tables(spark, tables_dir)
     return responses_ops.labeling_latency_report(t.frames(), choose_responses(t.responses()))
+
+
+def drop_repeated_pictures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each picture a camera took, once, however often it was sent."""
+    return images.drop_repeated_pictures(Tables(spark, tables_dir).images())
+
+
+def learn_image_labeler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of every camera image by a model learned from reviewed ones."""
+    return images.learn_image_labeler(Tables(spark, tables_dir).images())
+
+
+def count_passing_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars, trucks and boats passing each camera per hour."""
+    return images.count_passing_vehicles(Tables(spark, tables_dir).images())

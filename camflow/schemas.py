@@ -1,8 +1,8 @@
 """Explicit schemas of the tables the jobs read and write.
 
 Nothing is inferred: the message log, the label responses, the archive
-listing, the legacy frames table and the camera registry are all read with
-these types.
+listing, the legacy frames table, the camera registry and the camera images are
+all read with these types.
 """
 
 from __future__ import annotations
@@ -85,12 +85,23 @@ CAMERAS = T.StructType(
     ]
 )
 
+CAMERA_IMAGES = T.StructType(
+    [
+        T.StructField("image_id", T.LongType()),
+        T.StructField("camera_id", T.StringType()),
+        T.StructField("taken_at", T.TimestampType()),
+        T.StructField("image", T.BinaryType()),
+        T.StructField("reviewed_classes", T.ArrayType(T.StringType())),
+    ]
+)
+
 TABLES = {
     "frame_messages": FRAME_MESSAGES,
     "label_responses": LABEL_RESPONSES,
     "archive_objects": ARCHIVE_OBJECTS,
     "frame_records": FRAME_RECORDS,
     "cameras": CAMERAS,
+    "camera_images": CAMERA_IMAGES,
 }
 
 # Columns of a frames-table record, in stored order (event_date is the

@@ -4,6 +4,7 @@ from camflow.sources.kafka import messages_from_kafka_rows, stream_messages_from
 from camflow.sources.tables import (
     read_archive_files,
     read_archive_objects,
+    read_camera_images,
     read_cameras,
     read_frame_records,
     read_frames_window,
@@ -19,6 +20,7 @@ __all__ = [
     "stream_messages_from_kafka",
     "read_archive_files",
     "read_archive_objects",
+    "read_camera_images",
     "read_cameras",
     "read_frame_records",
     "read_frames_window",

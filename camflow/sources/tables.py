@@ -51,6 +51,11 @@ def read_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cameras")
 
 
+def read_camera_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable pictures, some of them reviewed by a person."""
+    return read_table(spark, tables_dir, "camera_images")
+
+
 def read_archive_files(spark: SparkSession, archive_dir: str, glob: str = "*.jpg",
                        logical_root: str | None = DEFAULT_ROOT) -> DataFrame:
     """List an archive folder recursively with the ``binaryFile`` source.
