@@ -55,42 +55,39 @@ def code_table(definition: bytes) -> list:
 
 def coefficients(scan: bytes, dc: list, ac: list, n_blocks: int) -> np.ndarray:
     """Read the quantized coefficients of all blocks from the coded bits."""
-    out = np.zeros((n_blocks, 64), dtype=np.int64)
+    data = np.frombuffer(scan + bytes(300), dtype=np.uint8).astype(np.int64)
+    # The 32 bits from each byte on.
+    bits = (data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]).tolist()
+    places, values = [], []
     end, pos, level = len(scan) * 8, 0, 0
-    data = scan + b"\xff\xff\xff\xff"
-
-    def take(used: int, size: int) -> tuple[int, int]:
-        start = pos + used
-        word = int.from_bytes(data[start >> 3:(start >> 3) + 4], "big")
-        value = (word >> (32 - (start & 7) - size)) & ((1 << size) - 1)
-        return start + size, value if value >> (size - 1) else value - (1 << size) + 1
-
-    for block in range(n_blocks):
-        k = 0
+    for start in range(0, 64 * n_blocks, 64):
+        k, table = 0, dc
         while k < 64:
-            i = pos >> 3
-            word = data[i] << 16 | data[i + 1] << 8 | data[i + 2]
-            used, symbol = (ac if k else dc)[(word >> (8 - (pos & 7))) & 0xFFFF]
-            run, size = (symbol >> 4, symbol & 15) if k else (0, symbol)
+            used, symbol = table[bits[pos >> 3] >> (16 - (pos & 7)) & 0xFFFF]
+            pos += used
+            size = symbol & 15
             value = 0
             if size:
-                pos, value = take(used, size)
-            else:
-                pos += used
-            if pos > end:
-                raise DamagedImage("coded bits end early")
-            if k == 0:
-                level += value
-                out[block, 0] = level
-            elif size:
-                k += run
-                out[block, k] = value
-            elif run == 15:
-                k += 15
-            else:
+                value = bits[pos >> 3] >> (32 - (pos & 7) - size) & ((1 << size) - 1)
+                if not value >> (size - 1):
+                    value += 1 - (1 << size)
+                pos += size
+            elif k and symbol != 0xF0:
                 break
+            if k:
+                k += symbol >> 4
+            else:
+                value = level = level + value
+                table = ac
+            if value:
+                places.append(start + k)
+                values.append(value)
             k += 1
-    return out
+        if pos > end:
+            raise DamagedImage("coded bits end early")
+    out = np.zeros(64 * n_blocks, dtype=np.int64)
+    out[places] = values
+    return out.reshape(n_blocks, 64)
 
 
 def gray_pixels(image: bytes | None) -> np.ndarray:

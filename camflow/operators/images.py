@@ -265,6 +265,11 @@ def count_passing_vehicles(images: DataFrame, pause_seconds: float = SCENE_PAUSE
         .where(F.col("shapes").isNotNull())
         .withColumn("bucket", time_bucket(F.col("taken_at"), bucket_seconds)).repartition(KEY, "bucket")
     )
+    return passings_per_hour(seen, pause_seconds)
+
+
+def passings_per_hour(seen: DataFrame, pause_seconds: float = SCENE_PAUSE_SECONDS) -> DataFrame:
+    """Count the passings among ``seen``: ``image_id, camera_id, taken_at, bucket, shapes``."""
     pairs = previous_in_order(seen, F.struct("taken_at", "shapes"), ORDER, "__before")
     seconds = seconds_between(F.col("__before.taken_at"), F.col("taken_at"))
     counted = pairs.select(KEY, hour_start(F.col("taken_at")).alias("hour_start"), passings(
