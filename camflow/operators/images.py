@@ -26,7 +26,7 @@ from camflow.functions.pictures import CAPTION_ROWS, DamagedImage, gray_pixels
 from camflow.functions.shapes import FORM_SIZE, ShapeNetwork, UsualViews, fit_network, relative_light, shown
 from camflow.functions.times import hour_start, seconds_between
 from camflow.operators.annotate import LabelError, LabelerFactory, annotate_frames
-from camflow.operators.timelines import BUCKET_SECONDS, KEY, latest_marker, previous_in_order, time_bucket
+from camflow.operators.timelines import BUCKET_SECONDS, KEY, in_buckets, latest_marker, previous_in_order
 from camflow.shipping import ship_package
 
 # Images per camera that its usual view is learned from.
@@ -65,10 +65,7 @@ def drop_repeated_pictures(images: DataFrame, bucket_seconds: int = BUCKET_SECON
     picture that returns after another one gets a new row.
     """
     pictures = images.select("image_id", KEY, "taken_at", picture_digest(F.col("image")).alias("__digest"))
-    bucketed = (
-        pictures.where(F.col("__digest").isNotNull())
-        .withColumn("bucket", time_bucket(F.col("taken_at"), bucket_seconds)).repartition(KEY, "bucket")
-    )
+    bucketed = in_buckets(pictures.where(F.col("__digest").isNotNull()), "taken_at", bucket_seconds)
     with_previous = previous_in_order(bucketed, "__digest", ORDER, "__before")
     starts = with_previous.withColumn(
         "__start", F.when(~F.col("__digest").eqNullSafe(F.col("__before")), F.struct(*ORDER)))
@@ -260,17 +257,14 @@ def count_passing_vehicles(images: DataFrame, pause_seconds: float = SCENE_PAUSE
     from all reviews; without any, no vehicle is counted.
     """
     model = fit_image_model(images, images)
-    seen = (
-        images.select("image_id", KEY, "taken_at", named_shapes(F.col("image"), model).alias("shapes"))
-        .where(F.col("shapes").isNotNull())
-        .withColumn("bucket", time_bucket(F.col("taken_at"), bucket_seconds)).repartition(KEY, "bucket")
-    )
-    return passings_per_hour(seen, pause_seconds)
+    seen = images.select("image_id", KEY, "taken_at", named_shapes(F.col("image"), model).alias("shapes"))
+    return passings_per_hour(seen.where(F.col("shapes").isNotNull()), pause_seconds, bucket_seconds)
 
 
-def passings_per_hour(seen: DataFrame, pause_seconds: float = SCENE_PAUSE_SECONDS) -> DataFrame:
-    """Count the passings among ``seen``: ``image_id, camera_id, taken_at, bucket, shapes``."""
-    pairs = previous_in_order(seen, F.struct("taken_at", "shapes"), ORDER, "__before")
+def passings_per_hour(seen: DataFrame, pause_seconds: float = SCENE_PAUSE_SECONDS,
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Count the passings among ``seen``: ``image_id, camera_id, taken_at, shapes``."""
+    pairs = previous_in_order(in_buckets(seen, "taken_at", bucket_seconds), F.struct("taken_at", "shapes"), ORDER, "__before")
     seconds = seconds_between(F.col("__before.taken_at"), F.col("taken_at"))
     counted = pairs.select(KEY, hour_start(F.col("taken_at")).alias("hour_start"), passings(
         F.when(seconds <= pause_seconds, F.col("__before.shapes")), F.col("shapes"), seconds).alias("passed"))

@@ -26,6 +26,9 @@ from camflow.functions.times import hour_start, seconds_between
 # (144 rows per camera and day).
 BUCKET_SECONDS = 600
 KEY = "camera_id"
+# The camera id inside a struct: never NULL itself, so that frames without an id
+# join as one camera by plain equality, which needs no further shuffle.
+CAMERA = "__camera"
 
 
 def time_bucket(ts: Column, bucket_seconds: int = BUCKET_SECONDS) -> Column:
@@ -46,8 +49,17 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+def in_buckets(rows: DataFrame, ts: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add ``bucket`` and ``CAMERA`` and hash-partition the rows by them.
+
+    The windows, per-bucket summaries and joins below reuse this partitioning.
+    """
+    b = rows.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds)).withColumn(CAMERA, F.struct(KEY))
+    return b.repartition(CAMERA, "bucket")
+
+
 def previous_in_order(df: DataFrame, value: Column | str, order: Sequence[str], out: str,
-                      key: str = KEY, bucket: str = "bucket") -> DataFrame:
+                      key: str = CAMERA, bucket: str = "bucket") -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key in ``order``.
 
     NULL for the key's first row. Works across bucket edges through the
@@ -67,14 +79,14 @@ def previous_in_order(df: DataFrame, value: Column | str, order: Sequence[str],
         .withColumn("__prev_bucket", F.lag("__last").over(Window.partitionBy(key).orderBy(bucket)))
         .drop("__last")
     )
-    joined = join_on_keys(local, last, [key, bucket])
+    joined = local.join(last, [key, bucket], "left")
     return joined.withColumn(
         out, F.when(F.col("__rn") == 1, F.col("__prev_bucket")).otherwise(F.col("__lag"))
     ).drop("__v", "__rn", "__lag", "__prev_bucket")
 
 
 def latest_marker(df: DataFrame, marker: Column | str, order: Sequence[str], out: str,
-                  key: str = KEY, bucket: str = "bucket") -> DataFrame:
+                  key: str = CAMERA, bucket: str = "bucket") -> DataFrame:
     """Add ``out``: the greatest non-null ``marker`` at or before each row.
 
     Markers must grow with ``order`` (for example a start key built from the
@@ -95,20 +107,18 @@ def latest_marker(df: DataFrame, marker: Column | str, order: Sequence[str], out
         )
         .drop("__bucket_max")
     )
-    joined = join_on_keys(local, carry, [key, bucket])
+    joined = local.join(carry, [key, bucket], "left")
     return joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__m", "__local", "__carry")
 
 
 def _bucketed(frames: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
-    """Distinct frames, hash-partitioned by (camera, bucket of ``ts``).
+    """Distinct frames, partitioned by ``in_buckets``.
 
     ``frames`` may still hold copies of a message (identical rows), which fall
     in the same camera and bucket: deduplicating inside this partitioning
-    costs no extra shuffle, and the windows and per-bucket summaries that
-    follow reuse it.
+    costs no extra shuffle.
     """
-    b = frames.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds))
-    return b.repartition(KEY, "bucket").distinct()
+    return in_buckets(frames, ts, bucket_seconds).distinct()
 
 
 def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -130,21 +140,21 @@ def bucket_totals(frames: DataFrame) -> DataFrame:
 
 
 def rates_in_buckets(frames: DataFrame, totals: DataFrame) -> DataFrame:
-    """Running rates of distinct ``frames`` (with their ``bucket``).
+    """Running rates of distinct ``frames`` (as ``in_buckets`` gives them).
 
     ``totals`` has a row for every bucket of the cameras, also those whose frames
     are not asked for: the frames of a bucket and these totals are all it takes.
     """
     order = ["event_timestamp", "message_id"]
-    local = frames.withColumn("__pos", F.row_number().over(Window.partitionBy(KEY, "bucket").orderBy(*order)))
+    local = frames.withColumn("__pos", F.row_number().over(Window.partitionBy(CAMERA, "bucket").orderBy(*order)))
     earlier = Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = totals.select(
-        KEY,
+        F.struct(KEY).alias(CAMERA),
         "bucket",
         F.coalesce(F.sum("n_frames").over(earlier), F.lit(0)).alias("__before"),
         F.min("first_event").over(Window.partitionBy(KEY)).alias("__camera_first"),
     )
-    joined = join_on_keys(local, per_bucket, [KEY, "bucket"])
+    joined = local.join(per_bucket, [CAMERA, "bucket"], "left")
     elapsed = seconds_between(F.col("__camera_first"), F.col("event_timestamp"))
     frames_so_far = (F.col("__pos") + F.col("__before")).cast("bigint")
     rate = F.when(elapsed != 0, frames_so_far / elapsed)
@@ -277,20 +287,20 @@ def out_of_order_arrivals(frames: DataFrame, bucket_seconds: int = BUCKET_SECOND
     f = _bucketed(
         frames.select("message_id", KEY, "event_timestamp", "publish_time"), "publish_time", bucket_seconds
     ).withColumn("__pub", F.unix_micros("publish_time"))
-    w = Window.partitionBy(KEY, "bucket").orderBy("__pub").rangeBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(CAMERA, "bucket").orderBy("__pub").rangeBetween(Window.unboundedPreceding, -1)
     local = f.withColumn("__local_max", F.max("event_timestamp").over(w))
     carry = (
-        f.groupBy(KEY, "bucket")
+        f.groupBy(CAMERA, "bucket")
         .agg(F.max("event_timestamp").alias("__bucket_max"))
         .withColumn(
             "__carry",
             F.max("__bucket_max").over(
-                Window.partitionBy(KEY).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(CAMERA).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
             ),
         )
         .drop("__bucket_max")
     )
-    joined = join_on_keys(local, carry, [KEY, "bucket"])
+    joined = local.join(carry, [CAMERA, "bucket"], "left")
     seen_max = F.greatest(F.col("__local_max"), F.col("__carry"))
     late_by = F.when(seen_max > F.col("event_timestamp"),
                      seconds_between(F.col("event_timestamp"), seen_max))

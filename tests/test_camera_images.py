@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from camflow.functions.pictures import CAPTION_ROWS, DamagedImage, gray_pixels
 from camflow.functions.shapes import fit_network, moving_shapes, shown
 from camflow.operators import images as operators
-from camflow.operators.timelines import time_bucket
 from camflow.sources import read_camera_images
 
 
@@ -120,7 +119,7 @@ def test_passings_in_a_made_up_scene(spark):
     rows = [(i, "cam", (hour + pd.Timedelta(seconds=s)).to_pydatetime(), shapes) for i, (s, shapes) in enumerate(taken)]
     seen = spark.createDataFrame(rows, f"image_id long, camera_id string, taken_at timestamp, shapes {operators.SHAPES}")
     for seconds in (1, 600):
-        found = operators.passings_per_hour(seen.withColumn("bucket", time_bucket(F.col("taken_at"), seconds))).orderBy("hour_start").collect()
+        found = operators.passings_per_hour(seen, bucket_seconds=seconds).orderBy("hour_start").collect()
         assert [tuple(r)[2:] for r in found] == [(3, 0, 0, 0), (4, 1, 1, 0)]
 
 

@@ -144,3 +144,19 @@ def test_hot_camera_is_spread_over_buckets(spark):
     rows = [(f"m{i}", "hot", i * 30.0, i * 30.0, False, 0.0) for i in range(500)]
     df = timelines.running_frame_rate(_frames(spark, rows), 600)
     assert df.agg(F.max("frames_so_far")).first()[0] == 500
+
+
+def test_frames_are_not_shuffled_again_for_bucket_summaries(spark):
+    frames = spark.range(10).selectExpr("cast(id as string) message_id", "cast(null as string) camera_id",
+                                        "timestamp_seconds(id) event_timestamp")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = timelines.running_frame_rate(frames)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # The null-safe form of a join compares coalesced keys, which no earlier partitioning fits.
+    assert "REPARTITION_BY_COL" in plan and "hashpartitioning(coalesce" not in plan
