@@ -26,7 +26,7 @@ from camflow.functions.pictures import CAPTION_ROWS, DamagedImage, gray_pixels
 from camflow.functions.shapes import FORM_SIZE, ShapeNetwork, UsualViews, fit_network, relative_light, shown
 from camflow.functions.times import hour_start, seconds_between
 from camflow.operators.annotate import LabelError, LabelerFactory, annotate_frames
-from camflow.operators.timelines import BUCKET_SECONDS, KEY, in_buckets, latest_marker, previous_in_order
+from camflow.operators.timelines import BUCKET_SECONDS, KEY, camera_id, in_buckets, latest_marker, previous_in_order
 from camflow.shipping import ship_package
 
 # Images per camera that its usual view is learned from.
@@ -70,7 +70,7 @@ def drop_repeated_pictures(images: DataFrame, bucket_seconds: int = BUCKET_SECON
     starts = with_previous.withColumn(
         "__start", F.when(~F.col("__digest").eqNullSafe(F.col("__before")), F.struct(*ORDER)))
     return (
-        latest_marker(starts, "__start", ORDER, "__first").groupBy(KEY, "__first")
+        latest_marker(starts, "__start", ORDER, "__first").groupBy(camera_id(), "__first")
         .agg(F.max("taken_at").alias("last_taken_at"), F.count(F.lit(1)).alias("n_images"))
         .select("__first.image_id", KEY, "__first.taken_at", "last_taken_at", "n_images")
     )
@@ -266,7 +266,7 @@ def passings_per_hour(seen: DataFrame, pause_seconds: float = SCENE_PAUSE_SECOND
     """Count the passings among ``seen``: ``image_id, camera_id, taken_at, shapes``."""
     pairs = previous_in_order(in_buckets(seen, "taken_at", bucket_seconds), F.struct("taken_at", "shapes"), ORDER, "__before")
     seconds = seconds_between(F.col("__before.taken_at"), F.col("taken_at"))
-    counted = pairs.select(KEY, hour_start(F.col("taken_at")).alias("hour_start"), passings(
+    counted = pairs.select(camera_id(), hour_start(F.col("taken_at")).alias("hour_start"), passings(
         F.when(seconds <= pause_seconds, F.col("__before.shapes")), F.col("shapes"), seconds).alias("passed"))
     return counted.groupBy(KEY, "hour_start").agg(
         F.count(F.lit(1)).alias("n_images"),

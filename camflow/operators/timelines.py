@@ -50,12 +50,19 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def in_buckets(rows: DataFrame, ts: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Add ``bucket`` and ``CAMERA`` and hash-partition the rows by them.
+    """Add ``bucket``, turn the camera id into ``CAMERA``, and hash-partition the rows by both.
 
     The windows, per-bucket summaries and joins below reuse this partitioning.
+    ``camera_id()`` gives the id back. It is not kept beside ``CAMERA``: summaries do
+    not read it, and would then read and shuffle the rows once more without it.
     """
     b = rows.withColumn("bucket", time_bucket(F.col(ts), bucket_seconds)).withColumn(CAMERA, F.struct(KEY))
-    return b.repartition(CAMERA, "bucket")
+    return b.drop(KEY).repartition(CAMERA, "bucket")
+
+
+def camera_id() -> Column:
+    """The camera id of rows that ``in_buckets`` gave."""
+    return F.col(CAMERA)[KEY].alias(KEY)
 
 
 def previous_in_order(df: DataFrame, value: Column | str, order: Sequence[str], out: str,
@@ -131,7 +138,7 @@ def running_frame_rate(frames: DataFrame, bucket_seconds: int = BUCKET_SECONDS)
     passed. ``caption`` is ``FPS: `` and the rate with exactly six decimals.
     """
     f = _bucketed(frames.select("message_id", KEY, "event_timestamp"), "event_timestamp", bucket_seconds)
-    return rates_in_buckets(f, bucket_totals(f))
+    return rates_in_buckets(f, bucket_totals(f.withColumn(KEY, camera_id())))
 
 
 def bucket_totals(frames: DataFrame) -> DataFrame:
@@ -160,7 +167,7 @@ def rates_in_buckets(frames: DataFrame, totals: DataFrame) -> DataFrame:
     rate = F.when(elapsed != 0, frames_so_far / elapsed)
     return joined.select(
         "message_id",
-        KEY,
+        camera_id(),
         "event_timestamp",
         frames_so_far.alias("frames_so_far"),
         rate.alias("rate"),
@@ -205,7 +212,7 @@ def capture_sessions(frames: DataFrame, gap_seconds: float = 60.0,
     )
     tagged = latest_marker(starts, "__start", order, "session_start")
     return (
-        tagged.groupBy(KEY, "session_start")
+        tagged.groupBy(camera_id(), "session_start")
         .agg(F.max("event_timestamp").alias("session_end"), F.count(F.lit(1)).alias("n_frames"))
         .withColumn("duration_s", seconds_between(F.col("session_start"), F.col("session_end")))
         .select(KEY, "session_start", "session_end", "n_frames", "duration_s")
@@ -224,7 +231,7 @@ def camera_outages(frames: DataFrame, gap_seconds: float = 900.0,
     with_prev = previous_in_order(f, "event_timestamp", order, "gap_start")
     gap = seconds_between(F.col("gap_start"), F.col("event_timestamp"))
     return with_prev.where(F.col("gap_start").isNotNull() & (gap > F.lit(float(gap_seconds)))).select(
-        KEY,
+        camera_id(),
         "gap_start",
         F.col("event_timestamp").alias("gap_end"),
         (gap / F.lit(60.0)).alias("gap_minutes"),
@@ -265,7 +272,7 @@ def detection_episodes(frames: DataFrame, max_gap_seconds: float = 10.0,
     tagged = latest_marker(marked, "__start", order, "__episode")
     return (
         tagged.where(F.col("is_car"))
-        .groupBy(KEY, "__episode")
+        .groupBy(camera_id(), "__episode")
         .agg(
             F.min("event_timestamp").alias("episode_start"),
             F.max("event_timestamp").alias("episode_end"),
@@ -304,7 +311,7 @@ def out_of_order_arrivals(frames: DataFrame, bucket_seconds: int = BUCKET_SECOND
     seen_max = F.greatest(F.col("__local_max"), F.col("__carry"))
     late_by = F.when(seen_max > F.col("event_timestamp"),
                      seconds_between(F.col("event_timestamp"), seen_max))
-    return joined.groupBy(KEY).agg(
+    return joined.groupBy(camera_id()).agg(
         F.count(F.lit(1)).alias("n_frames"),
         F.count(late_by).alias("n_out_of_order"),
         F.max(late_by).alias("max_reorder_s"),
