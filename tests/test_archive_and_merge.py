@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 import os
 
 from pyspark.sql import functions as F
@@ -133,6 +134,22 @@ def test_frame_archive_sink_lists_every_nonempty_frame_byte_for_byte(spark, sf_s
     assert listed == want
 
 
+def test_tasks_list_an_archive_as_the_file_source_does(spark, scratch):
+    files = {"a/1.jpg": b"one", "a/b/2.jpg": b"two", "3.jpg": b"", "4.png": b"x", ".5.jpg": b"x", "_c/6.jpg": b"x", "_d=1/7.jpg": b"7"}
+    for name, data in files.items():
+        (Path(scratch) / name).parent.mkdir(parents=True, exist_ok=True)
+        (Path(scratch) / name).write_bytes(data)
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jpg").load(scratch)
+    want = sorted(source.collect())
+    assert len(want) == 3
+    for folder in (scratch, f"file://{scratch}"):
+        listed = read_archive_files(spark, folder, "*.jpg", None)
+        assert sorted(listed.collect()) == want
+        assert "binaryFile" not in listed._jdf.queryExecution().executedPlan().toString()
+        assert {r["path"] for r in read_archive_files(spark, folder, "*.jpg", "gs://root").collect()} == {
+            "gs://root/a/1.jpg", "gs://root/a/b/2.jpg", "gs://root/_d=1/7.jpg"}
+
+
 def test_frames_window_reads_one_camera_and_range(spark, sf_small, scratch):
     from pyspark.sql import functions as F
 
