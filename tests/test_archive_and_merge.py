@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from camflow.functions.legacy_labels import parse_legacy_labels
 from camflow.operators.annotate import LabelError, annotate_frames, stand_in_labeler, stand_in_labels_expr
 from camflow.operators.merge import update_rows_by_key, upsert_by_key
-from camflow.sinks.archive import archive_frames
+from camflow.sinks.archive import _disk_store, archive_frames
 from camflow.sources.tables import read_archive_files, read_messages
 
 
@@ -33,6 +33,29 @@ def test_archive_round_trips_bytes_and_is_idempotent(spark, scratch):
     assert paths == {f"gs://root/{n}" for n, p in zip(names, payloads) if p}
 
 
+def test_objects_are_written_apart_and_linked_once(scratch, monkeypatch):
+    link, seen = os.link, []
+
+    def watched(source, target):
+        seen.append(sorted(os.listdir(os.path.dirname(target))))
+        link(source, target)
+
+    monkeypatch.setattr(os, "link", watched)
+    with _disk_store(scratch) as store:
+        assert store(["df/a.jpg", "df/b.jpg", "df/a.jpg"], [b"1", b"2", b"1"]) == [True, True, False]
+    # Other tasks add names to the same folder; unfinished files never appear there.
+    assert seen == [[], ["a.jpg"], ["a.jpg", "b.jpg"]]
+
+    def unsupported(source, target):
+        raise PermissionError("no links here")
+
+    monkeypatch.setattr(os, "link", unsupported)
+    with _disk_store(scratch) as store:
+        assert store(["df/a.jpg", "df/b.jpg", "df/c.jpg"], [b"1", b"longer", b"3"]) == [False, True, True]
+    stored = {f.name: f.read_bytes() for f in (Path(scratch) / "df").iterdir()}
+    assert stored == {"a.jpg": b"1", "b.jpg": b"longer", "c.jpg": b"3"} and os.listdir(scratch) == ["df"]
+
+
 def test_legacy_label_forms(spark):
     # Stored label texts made up for the test, including broken ones.
     text = ('[mid: "/m/01"\ndescription: "Car"\nscore: 0.95\ntopicality: 0.95\n, '
