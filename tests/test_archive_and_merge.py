@@ -56,6 +56,14 @@ def test_objects_are_written_apart_and_linked_once(scratch, monkeypatch):
     assert stored == {"a.jpg": b"1", "b.jpg": b"longer", "c.jpg": b"3"} and os.listdir(scratch) == ["df"]
 
 
+def test_objects_are_whole_where_the_system_writes_in_parts(scratch, monkeypatch):
+    write = os.write
+    monkeypatch.setattr(os, "write", lambda file, data: write(file, data[:3]))
+    with _disk_store(scratch) as store:
+        assert store(["df/a.jpg", "df/b.jpg"], [b"12345678", b""]) == [True, True]
+    assert [(Path(scratch) / "df" / f).read_bytes() for f in ("a.jpg", "b.jpg")] == [b"12345678", b""]
+
+
 def test_legacy_label_forms(spark):
     # Stored label texts made up for the test, including broken ones.
     text = ('[mid: "/m/01"\ndescription: "Car"\nscore: 0.95\ntopicality: 0.95\n, '
