@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from camflow.functions.legacy_labels import parse_legacy_labels
 from camflow.operators.annotate import LabelError, annotate_frames, stand_in_labeler, stand_in_labels_expr
+from camflow.operators.ingest import archived_records
 from camflow.operators.merge import update_rows_by_key, upsert_by_key
+from camflow.operators.responses import latest_label_response
+from camflow.schemas import FRAME_MESSAGES, LABEL_RESPONSES
 from camflow.sinks.archive import _disk_store, archive_frames
 from camflow.sources.tables import read_archive_files, read_messages
 
@@ -64,6 +67,18 @@ def test_objects_are_whole_where_the_system_writes_in_parts(scratch, monkeypatch
     assert [(Path(scratch) / "df" / f).read_bytes() for f in ("a.jpg", "b.jpg")] == [b"12345678", b""]
 
 
+def test_frames_of_one_row_group_are_stored_by_several_tasks(spark, scratch):
+    # Frames made up for the test: 400 of 20 kB noise, in one file that Spark reads in one task.
+    rows = [(str(i), os.urandom(20_000), {"event_timestamp": str(1_700_000_000_000 + i)}, dt.datetime(2025, 1, 1)) for i in range(400)]
+    spark.createDataFrame(rows, FRAME_MESSAGES).coalesce(1).write.parquet(f"{scratch}/log")
+    log = spark.read.schema(FRAME_MESSAGES).parquet(f"{scratch}/log")
+    summary = latest_label_response(spark.createDataFrame([], LABEL_RESPONSES))
+    for name, records in (("archived", archived_records(log, summary, f"{scratch}/archived")),):
+        tasks = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == len(rows) and max(tasks) < len(rows) / 2
+        assert sorted(f.read_bytes() for f in (Path(scratch) / name).rglob("*.jpg")) == sorted(r[1] for r in rows)
+
+
 def test_legacy_label_forms(spark):
     # Stored label texts made up for the test, including broken ones.
     text = ('[mid: "/m/01"\ndescription: "Car"\nscore: 0.95\ntopicality: 0.95\n, '
