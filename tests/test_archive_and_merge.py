@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from camflow.functions.legacy_labels import parse_legacy_labels
 from camflow.operators.annotate import LabelError, annotate_frames, stand_in_labeler, stand_in_labels_expr
-from camflow.operators.ingest import archived_records
+from camflow.operators.ingest import archived_records, labelled_records
 from camflow.operators.merge import update_rows_by_key, upsert_by_key
 from camflow.operators.responses import latest_label_response
 from camflow.schemas import FRAME_MESSAGES, LABEL_RESPONSES
@@ -73,7 +73,8 @@ def test_frames_of_one_row_group_are_stored_by_several_tasks(spark, scratch):
     spark.createDataFrame(rows, FRAME_MESSAGES).coalesce(1).write.parquet(f"{scratch}/log")
     log = spark.read.schema(FRAME_MESSAGES).parquet(f"{scratch}/log")
     summary = latest_label_response(spark.createDataFrame([], LABEL_RESPONSES))
-    for name, records in (("archived", archived_records(log, summary, f"{scratch}/archived")),):
+    for name, records in (("labelled", labelled_records(log, stand_in_labeler, f"{scratch}/labelled")),
+                          ("archived", archived_records(log, summary, f"{scratch}/archived"))):
         tasks = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(tasks) == len(rows) and max(tasks) < len(rows) / 2
         assert sorted(f.read_bytes() for f in (Path(scratch) / name).rglob("*.jpg")) == sorted(r[1] for r in rows)
